@@ -66,9 +66,43 @@ def configure_session(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    ship_library(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    The package is zipped once per application and added with ``addPyFile``,
+    as ``spark-submit --py-files`` would; executors fetch it from the driver.
+    Skipped when the package already comes from a zip on the worker path.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(pkg_dir):
+        _SHIPPED.add(app)
+        return
+    out_dir = tempfile.mkdtemp(prefix="tidemark-lib-")
+    zip_path = os.path.join(out_dir, "tidemark.zip")
+    base = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and intermediate tables.
 
@@ -96,3 +130,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df, label: str):
+    """Cut the lineage of ``df``: a reliable checkpoint in the shared folder.
+
+    The frame is persisted first, so the checkpoint write reads the computed
+    partitions instead of computing them a second time.  Afterwards the plan
+    the driver analyses is a single leaf, and the data survives the loss of
+    any executor.
+    """
+    from pyspark import StorageLevel
+
+    work_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

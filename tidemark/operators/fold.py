@@ -47,7 +47,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.config import DEFAULT_ETA, STD_EPS
+from tidemark.config import DEFAULT_ETA, STD_EPS, materialize
 from tidemark.operators.scan import (
     ELEM,
     FANOUT,
@@ -83,6 +83,9 @@ class FoldSpec:
     of a table are part of the model from its first chunk); any feature with a
     value, or present in the initial state, is reported too.
     ``rows_per_step`` sizes blocks: ``block_rows / rows_per_step`` steps each.
+    ``eta_col`` and ``rows_per_step_col`` name key columns that carry a
+    per-key learning rate or chunk size, so a parameter sweep runs as one
+    keyed fold.
     """
 
     features: tuple[str, ...]
@@ -92,6 +95,8 @@ class FoldSpec:
     rows_per_step: int = 1
     block_rows: int = BLOCK_ROWS
     fanout: int = FANOUT
+    eta_col: str | None = None
+    rows_per_step_col: str | None = None
 
     @property
     def p(self) -> int:
@@ -384,7 +389,15 @@ def _key_schema(events: DataFrame, spec: FoldSpec) -> list[T.StructField]:
 
 
 def _blocked(events: DataFrame, spec: FoldSpec) -> DataFrame:
-    return events.withColumn("_blk", F.floor(F.col("_step") / F.lit(spec.block_steps)).cast("long"))
+    if spec.rows_per_step_col:
+        per_block = F.greatest(F.lit(1), F.floor(F.lit(spec.block_rows) / F.col(spec.rows_per_step_col)))
+    else:
+        per_block = F.lit(spec.block_steps)
+    return events.withColumn("_blk", F.floor(F.col("_step") / per_block).cast("long"))
+
+
+def _eta(spec: FoldSpec, row) -> float:
+    return float(row[spec.eta_col]) if spec.eta_col else spec.eta
 
 
 def _block_stats(ev: DataFrame, spec: FoldSpec) -> DataFrame:
@@ -425,7 +438,9 @@ class FoldResult:
 
     ``final``: one row per key with the final state (``features`` list,
     ``intercept``, ``version``, ``ts``).  ``scores``: one row per score event
-    (``keys, id, step, prediction, version, ts``).  ``versions``: one row per
+    (``keys, id, step, prediction, version, ts, y, event_ts``; ``ts`` is the
+    serving state's trained-through time, ``y`` and ``event_ts`` the event's
+    own label and time).  ``versions``: one row per
     learn step (``keys, id, step, version, w, b, n, mean, m2, ts, listed``).
     """
 
@@ -444,16 +459,20 @@ def run_fold(
 ) -> FoldResult:
     """Run the ordered fold over ``events`` from ``init`` (a state frame).
 
-    The blocked events are checkpointed once, since every pass reads them.
+    The blocked events are written once to the shared folder, since every
+    pass reads them.
     """
     keys = list(spec.keys)
-    p, q, eta = spec.p, spec.q, spec.eta
+    p, q = spec.p, spec.q
     init_arr = _init_arrays(init, spec) if init is not None else None
-    ev = _blocked(events, spec).checkpoint(eager=True)
+    ev = materialize(_blocked(events, spec), "fold-events")
+    max_blk = ev.agg(F.max("_blk")).first()[0]
+    if max_blk is None:
+        max_blk = 0
 
     # Pass 1: moments per block, then the scaler state before each block.
     stats = _block_stats(ev, spec)
-    stats_prefix, stats_total = exclusive_scan(stats, keys, "stats", stats_width(p), spec.fanout)
+    stats_prefix, stats_total = exclusive_scan(stats, keys, "stats", stats_width(p), spec.fanout, max_blk)
 
     # Pass 2: the composed update map of each block.
     carry = _with_init(stats_prefix.withColumnRenamed(ELEM, "_sp").withColumnRenamed(POS, "_blk"), init_arr, spec)
@@ -467,6 +486,7 @@ def run_fold(
         if len(carry_pdf) == 0:
             return pd.DataFrame({c.name: [] for c in map_schema.fields})
         row = carry_pdf.iloc[0]
+        eta = _eta(spec, row)
         n0, mu0, q0 = _carry_moments(
             np.asarray(row["_sp"], dtype=np.float64),
             np.asarray(row["_n0"], dtype=np.float64),
@@ -494,11 +514,11 @@ def run_fold(
         .cogroup(carry.groupBy(*keys, "_blk"))
         .applyInPandas(block_map, map_schema)
     )
-    map_prefix, map_total = exclusive_scan(maps, keys, "affine", affine_width(q), spec.fanout)
+    map_prefix, map_total = exclusive_scan(maps, keys, "affine", affine_width(q), spec.fanout, max_blk)
 
     result = FoldResult()
     if want_final:
-        result.final = _final_state(spec, events, stats_total, map_total, init_arr)
+        result.final = materialize(_final_state(spec, events, stats_total, map_total, init_arr), "fold-state")
     if want_scores or want_versions:
         result.scores, result.versions = _replay_blocks(
             ev, spec, carry, map_prefix, key_fields, want_scores, want_versions
@@ -594,7 +614,7 @@ def _nulls(n: int) -> pd.Series:
 
 def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_versions):
     keys = list(spec.keys)
-    p, q, eta = spec.p, spec.q, spec.eta
+    p, q = spec.p, spec.q
     carry3 = carry.join(map_prefix.withColumnRenamed(ELEM, "_mp").withColumnRenamed(POS, "_blk"), keys + ["_blk"])
     arr = T.ArrayType(T.DoubleType())
     out_schema = T.StructType(
@@ -606,6 +626,8 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
             T.StructField("version", T.LongType()),
             T.StructField("prediction", T.DoubleType()),
             T.StructField("ts", T.DoubleType()),
+            T.StructField("y", T.DoubleType()),
+            T.StructField("event_ts", T.DoubleType()),
             T.StructField("w", arr),
             T.StructField("b", T.DoubleType()),
             T.StructField("n", arr),
@@ -620,6 +642,7 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
         if len(carry_pdf) == 0 or len(events_pdf) == 0:
             return pd.DataFrame({c: [] for c in cols})
         row = carry_pdf.iloc[0]
+        eta = _eta(spec, row)
         sp = np.asarray(row["_sp"], dtype=np.float64)
         n0, mu0, q0 = _carry_moments(
             sp,
@@ -660,6 +683,8 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
                         "version": v_start + k_i,
                         "prediction": pred,
                         "ts": ts_f[sr],
+                        "y": blk.y[sr],
+                        "event_ts": blk.ts[sr],
                         "w": _nulls(len(sr)),
                         "b": np.full(len(sr), np.nan),
                         "n": _nulls(len(sr)),
@@ -682,6 +707,8 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
                     "version": v_start + k_i,
                     "prediction": np.full(len(er), np.nan),
                     "ts": ts_f[er],
+                    "y": blk.y[er],
+                    "event_ts": blk.ts[er],
                     "w": list(th[:, :p]),
                     "b": th[:, p],
                     "n": list(blk.n[er]),
@@ -700,7 +727,7 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
         .cogroup(carry3.groupBy(*keys, "_blk"))
         .applyInPandas(replay, out_schema)
     )
-    scores = out.where(F.col("_out") == SCORE).select(*keys, "id", "step", "version", "prediction", "ts") if want_scores else None
+    scores = out.where(F.col("_out") == SCORE).select(*keys, "id", "step", "version", "prediction", "ts", "y", "event_ts") if want_scores else None
     versions = (
         out.where(F.col("_out") == LEARN).select(*keys, "id", "step", "version", "w", "b", "n", "mean", "m2", "ts", "listed")
         if want_versions

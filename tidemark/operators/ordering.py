@@ -20,14 +20,13 @@ BUCKET_ROWS = 1 << 20
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    if not cols:
-        return left
+    """Inner join on ``cols`` where nulls match nulls."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(right[c])
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = term if cond is None else cond & term
-    joined = left.join(right, cond, "inner")
-    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in cols])
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in cols])
 
 
 def assign_seq(

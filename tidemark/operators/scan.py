@@ -14,6 +14,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+
+from tidemark.config import materialize
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,26 +140,30 @@ def exclusive_scan(
     combine: str,
     width: int,
     fanout: int = FANOUT,
+    max_pos: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Exclusive prefixes per ``(keys, pos)`` and the total per key.
 
     ``df`` has the key columns, ``pos`` (ordering, non-negative) and ``elem``
     (array<double> of ``width``).  The first position's prefix is the
     combine's identity.  Returns ``(prefixes, totals)``: prefixes has
-    ``keys, pos, elem`` and totals has ``keys, elem``.  The small result is
-    checkpointed to the shared folder so later passes do not recompute it.
+    ``keys, pos, elem`` and totals has ``keys, elem``.  ``max_pos``, when
+    known, saves a probe of the input.  The result, one small row per block,
+    is written to the shared folder: later passes neither rerun the scan nor
+    re-plan its lineage.
     """
-    res = _scan(df.select(*keys, POS, ELEM), list(keys), combine, width, fanout)
-    res = res.checkpoint(eager=True)
+    res = _scan(df.select(*keys, POS, ELEM), list(keys), combine, width, fanout, max_pos)
+    res = materialize(res, f"scan-{combine}")
     prefixes = res.where(~F.col("is_total")).drop("is_total")
     totals = res.where(F.col("is_total")).drop("is_total", POS)
     return prefixes, totals
 
 
-def _scan(df: DataFrame, keys: list[str], combine: str, width: int, fanout: int) -> DataFrame:
+def _scan(df: DataFrame, keys: list[str], combine: str, width: int, fanout: int, max_pos: int | None = None) -> DataFrame:
     fn = COMBINES[combine]
     identity = IDENTITIES[combine](width)
-    max_pos = df.agg(F.max(POS)).first()[0]
+    if max_pos is None:
+        max_pos = df.agg(F.max(POS)).first()[0]
     if max_pos is None or max_pos < fanout:
         schema = _schema(df, keys, True)
 
@@ -180,7 +186,7 @@ def _scan(df: DataFrame, keys: list[str], combine: str, width: int, fanout: int)
         return res
 
     up = parented.groupBy(*keys, "_parent").applyInPandas(reduce_children, red_schema)
-    upper = _scan(up, keys, combine, width, fanout)
+    upper = _scan(up, keys, combine, width, fanout, max_pos // fanout)
     upper_prefix = upper.where(~F.col("is_total")).select(
         *keys, F.col(POS).alias("_parent"), F.col(ELEM).alias("_start")
     )

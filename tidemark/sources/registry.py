@@ -181,3 +181,48 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster file system."""
     return _exists(spark, path)
+
+
+def registry_rows(
+    state: DataFrame,
+    model_name: str,
+    batch_id,
+    release_seq,
+    description: str,
+    product_col: str | None = None,
+) -> DataFrame:
+    """Model states (``features``, ``intercept``, ``version``, ``ts``) as registry rows.
+
+    ``batch_id`` and ``release_seq`` are ints or column names.
+    """
+    from tidemark.functions.timefmt import format_epoch_ms
+
+    def as_col(v):
+        return F.col(v) if isinstance(v, str) else F.lit(int(v))
+
+    product = F.col(product_col).cast("string") if product_col else F.lit(None).cast("string")
+    return state.select(
+        F.lit(model_name).alias("model_name"),
+        product.alias("product_id"),
+        F.col("version").cast("long").alias("version"),
+        as_col(batch_id).cast("long").alias("batch_id"),
+        as_col(release_seq).cast("long").alias("release_seq"),
+        F.col("features").cast(T.ArrayType(FEATURE_STRUCT)).alias("features"),
+        F.col("intercept").cast("double").alias("intercept"),
+        F.lit(description).alias("description"),
+        format_epoch_ms(F.col("ts")).alias("trained_through"),
+        F.current_timestamp().alias("published_at"),
+    )
+
+
+def state_from_registry(models: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Registry rows back to model states for continued training."""
+    from tidemark.functions.timefmt import stamp_millis
+
+    return models.select(
+        *keys,
+        "features",
+        "intercept",
+        "version",
+        stamp_millis(F.col("trained_through")).alias("ts"),
+    )
