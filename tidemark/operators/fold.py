@@ -442,11 +442,14 @@ class FoldResult:
     serving state's trained-through time, ``y`` and ``event_ts`` the event's
     own label and time).  ``versions``: one row per
     learn step (``keys, id, step, version, w, b, n, mean, m2, ts, listed``).
+    ``standardized``: one row per learn event (``keys, id, step, z``) with
+    the standardised values it was learned with.
     """
 
     final: DataFrame | None = None
     scores: DataFrame | None = None
     versions: DataFrame | None = None
+    standardized: DataFrame | None = None
 
 
 def run_fold(
@@ -456,6 +459,7 @@ def run_fold(
     want_final: bool = True,
     want_scores: bool = False,
     want_versions: bool = False,
+    want_standardized: bool = False,
 ) -> FoldResult:
     """Run the ordered fold over ``events`` from ``init`` (a state frame).
 
@@ -474,8 +478,17 @@ def run_fold(
     stats = _block_stats(ev, spec)
     stats_prefix, stats_total = exclusive_scan(stats, keys, "stats", stats_width(p), spec.fanout, max_blk)
 
-    # Pass 2: the composed update map of each block.
+    # Pass 2: the composed update map of each block (not needed when only the
+    # standardised rows are wanted).
     carry = _with_init(stats_prefix.withColumnRenamed(ELEM, "_sp").withColumnRenamed(POS, "_blk"), init_arr, spec)
+    if not (want_final or want_scores or want_versions):
+        identity = F.array(*[F.lit(float(v)) for v in _identity_elem(q)])
+        map_prefix = stats_prefix.select(*keys, POS, identity.alias(ELEM))
+        result = FoldResult()
+        _, _, result.standardized = _replay_blocks(
+            ev, spec, carry, map_prefix, _key_schema(events, spec), False, False, True
+        )
+        return result
     learn_ev = ev.where(F.col("_kind") == LEARN)
     key_fields = _key_schema(events, spec)
     map_schema = T.StructType(
@@ -519,9 +532,9 @@ def run_fold(
     result = FoldResult()
     if want_final:
         result.final = materialize(_final_state(spec, events, stats_total, map_total, init_arr), "fold-state")
-    if want_scores or want_versions:
-        result.scores, result.versions = _replay_blocks(
-            ev, spec, carry, map_prefix, key_fields, want_scores, want_versions
+    if want_scores or want_versions or want_standardized:
+        result.scores, result.versions, result.standardized = _replay_blocks(
+            ev, spec, carry, map_prefix, key_fields, want_scores, want_versions, want_standardized
         )
     return result
 
@@ -612,7 +625,13 @@ def _nulls(n: int) -> pd.Series:
     return pd.Series([None] * n, dtype=object)
 
 
-def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_versions):
+def _identity_elem(q: int) -> np.ndarray:
+    e = np.zeros(affine_width(q))
+    e[: q * q] = np.eye(q).ravel()
+    return e
+
+
+def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_versions, want_standardized=False):
     keys = list(spec.keys)
     p, q = spec.p, spec.q
     carry3 = carry.join(map_prefix.withColumnRenamed(ELEM, "_mp").withColumnRenamed(POS, "_blk"), keys + ["_blk"])
@@ -634,6 +653,7 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
             T.StructField("mean", arr),
             T.StructField("m2", arr),
             T.StructField("listed", arr),
+            T.StructField("z", arr),
         ]
     )
     cols = [f.name for f in out_schema.fields]
@@ -691,6 +711,7 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
                         "mean": _nulls(len(sr)),
                         "m2": _nulls(len(sr)),
                         "listed": _nulls(len(sr)),
+                        "z": _nulls(len(sr)),
                     }
                 )
                 parts.append(pd.DataFrame(d, columns=cols))
@@ -715,6 +736,30 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
                     "mean": list(blk.mean[er]),
                     "m2": list(blk.m2[er]),
                     "listed": [listed0] * len(er),
+                    "z": _nulls(len(er)),
+                }
+            )
+            parts.append(pd.DataFrame(d, columns=cols))
+        if want_standardized and len(blk.lrows):
+            lr = blk.lrows
+            d = {k: [key_vals[k]] * len(lr) for k in keys}
+            d.update(
+                {
+                    "_out": 2,
+                    "id": blk.ids[lr],
+                    "step": blk.step[lr],
+                    "version": np.zeros(len(lr), dtype=np.int64),
+                    "prediction": np.full(len(lr), np.nan),
+                    "ts": np.full(len(lr), np.nan),
+                    "y": blk.y[lr],
+                    "event_ts": blk.ts[lr],
+                    "w": _nulls(len(lr)),
+                    "b": np.full(len(lr), np.nan),
+                    "n": _nulls(len(lr)),
+                    "mean": _nulls(len(lr)),
+                    "m2": _nulls(len(lr)),
+                    "listed": _nulls(len(lr)),
+                    "z": list(blk.U[lr, :p]),
                 }
             )
             parts.append(pd.DataFrame(d, columns=cols))
@@ -733,7 +778,8 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
         if want_versions
         else None
     )
-    return scores, versions
+    standardized = out.where(F.col("_out") == 2).select(*keys, "id", "step", "z") if want_standardized else None
+    return scores, versions, standardized
 
 
 def state_from_versions(versions: DataFrame, spec: FoldSpec) -> DataFrame:
