@@ -58,7 +58,10 @@ from tidemark.operators.scan import (
 )
 
 # Target rows per block.
-BLOCK_ROWS = 1 << 15
+BLOCK_ROWS = 1 << 17
+
+# Steps composed at once inside a block; bounds the kernel's memory.
+COMPOSE_CHUNK = 4096
 
 SCORE = 0
 LEARN = 1
@@ -321,26 +324,26 @@ class _Block:
         return len(self.starts)
 
     def step_matrices(self, eta: float):
-        """Per step (G, h) of the mean squared error gradient."""
+        """Per step (G, h) of the mean squared error gradient, for chunked steps."""
         UL = self.U[self.lrows]
         yL = self.y[self.lrows]
-        if len(UL) == 0:
-            q = self.U.shape[1]
-            return np.zeros((0, q, q)), np.zeros((0, q))
-        outer = UL[:, :, None] * UL[:, None, :]
-        if np.all(self.sizes == 1):
-            return outer, UL * yL[:, None]
-        G = np.add.reduceat(outer, self.starts, axis=0) / self.sizes[:, None, None]
-        h = np.add.reduceat(UL * yL[:, None], self.starts, axis=0) / self.sizes[:, None]
+        q = self.U.shape[1]
+        S = self.n_steps
+        G = np.empty((S, q, q))
+        h = np.empty((S, q))
+        ends = np.append(self.starts[1:], len(UL))
+        for k, (a, b) in enumerate(zip(self.starts, ends)):
+            u = UL[a:b]
+            G[k] = u.T @ u / (b - a)
+            h[k] = u.T @ yL[a:b] / (b - a)
         return G, h
 
+    def online(self) -> bool:
+        return self.n_steps > 0 and bool(np.all(self.sizes == 1))
+
 
-def _compose(G: np.ndarray, h: np.ndarray, eta: float, q: int):
-    """The affine map of all steps in order, by pairwise batched products."""
-    if len(G) == 0:
-        return np.eye(q), np.zeros(q)
-    A = np.eye(q)[None, :, :] - 2.0 * eta * G
-    c = 2.0 * eta * h
+def _tree(A: np.ndarray, c: np.ndarray):
+    """Compose maps ``theta -> A[k] theta + c[k]`` in order, pairwise."""
     while len(A) > 1:
         if len(A) % 2:
             tailA, tailc = A[-1:], c[-1:]
@@ -357,6 +360,29 @@ def _compose(G: np.ndarray, h: np.ndarray, eta: float, q: int):
     return A[0], c[0]
 
 
+def _compose_block(blk: "_Block", eta: float, q: int):
+    """The affine map of all the block's steps, built in bounded chunks."""
+    total_A, total_c = np.eye(q), np.zeros(q)
+    if blk.n_steps == 0:
+        return total_A, total_c
+    eye = np.eye(q)[None, :, :]
+    if blk.online():
+        UL = blk.U[blk.lrows]
+        yL = blk.y[blk.lrows]
+        for a in range(0, len(UL), COMPOSE_CHUNK):
+            u = UL[a : a + COMPOSE_CHUNK]
+            A = eye - 2.0 * eta * (u[:, :, None] * u[:, None, :])
+            c = 2.0 * eta * u * yL[a : a + COMPOSE_CHUNK, None]
+            ca, cc = _tree(A, c)
+            total_A, total_c = ca @ total_A, ca @ total_c + cc
+        return total_A, total_c
+    G, h = blk.step_matrices(eta)
+    for a in range(0, len(G), COMPOSE_CHUNK):
+        ca, cc = _tree(eye - 2.0 * eta * G[a : a + COMPOSE_CHUNK], 2.0 * eta * h[a : a + COMPOSE_CHUNK])
+        total_A, total_c = ca @ total_A, ca @ total_c + cc
+    return total_A, total_c
+
+
 def _replay(blk: "_Block", G: np.ndarray, h: np.ndarray, eta: float, theta0: np.ndarray) -> np.ndarray:
     """Parameters after each step: row k is the state after k steps."""
     S = blk.n_steps
@@ -364,7 +390,7 @@ def _replay(blk: "_Block", G: np.ndarray, h: np.ndarray, eta: float, theta0: np.
     theta = theta0.copy()
     out[0] = theta
     two_eta = 2.0 * eta
-    if S and np.all(blk.sizes == 1):
+    if blk.online():
         # One row per step: the rank-one form costs O(q) per step.
         UL = blk.U[blk.lrows]
         yL = blk.y[blk.lrows]
@@ -510,8 +536,7 @@ def run_fold(
         elem = np.zeros(affine_width(q))
         if len(events_pdf):
             blk = _Block(events_pdf, p, n0, mu0, q0)
-            G, h = blk.step_matrices(eta)
-            A, c = _compose(G, h, eta, q)
+            A, c = _compose_block(blk, eta, q)
             elem[: q * q] = A.ravel()
             elem[q * q : q * q + q] = c
             elem[-1] = blk.n_steps
@@ -681,7 +706,7 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
         v_start = int(row["_v0"]) + int(round(mp[-1]))
         listed0 = np.asarray(row["_listed0"], dtype=np.float64)
         blk = _Block(events_pdf, p, n0, mu0, q0)
-        if blk.n_steps and np.all(blk.sizes == 1):
+        if blk.online() or blk.n_steps == 0:
             G = h = None
         else:
             G, h = blk.step_matrices(eta)

@@ -152,6 +152,12 @@ def exclusive_scan(
     is written to the shared folder: later passes neither rerun the scan nor
     re-plan its lineage.
     """
+    if max_pos == 0:
+        # One block per key: nothing precedes it and it is its own total.  The
+        # summaries are kept in memory for both uses.
+        kept = df.select(*keys, POS, ELEM).persist()
+        identity = F.array(*[F.lit(float(v)) for v in IDENTITIES[combine](width)])
+        return kept.select(*keys, POS, identity.alias(ELEM)), kept.select(*keys, ELEM)
     res = _scan(df.select(*keys, POS, ELEM), list(keys), combine, width, fanout, max_pos)
     res = materialize(res, f"scan-{combine}")
     prefixes = res.where(~F.col("is_total")).drop("is_total")
