@@ -89,20 +89,27 @@ def finite_double(c: Column) -> Column:
 
 
 def with_parsed(records: DataFrame, text: str = "msg_value") -> DataFrame:
-    """Adds ``fields`` (the object's top-level fields, null when unusable)."""
-    return records.withColumn("fields", _map_cast(parse_payload(text)))
+    """Adds ``_v`` (the payload as a VARIANT, null when not valid JSON) and
+    ``_o`` (its top-level fields, null when not an object).
+
+    The payload is parsed exactly once per row.  The parse sits behind a
+    generator, because filters on the parsed fields would otherwise be pushed
+    below the projection and re-parse the text for every condition.
+    """
+    parsed = records.select("*", F.inline(F.array(F.struct(parse_payload(text).alias("_v")))))
+    return parsed.withColumn("_o", _map_cast(F.col("_v")))
 
 
-def rejection_reason(text: str = "msg_value", labelled: bool = False) -> Column:
+def rejection_reason(text: str = "msg_value", labelled: bool = False, parsed: str = "_v", obj: str = "_o") -> Column:
     """The first reason a record is unusable, or null when it is usable.
 
-    Order: null payload, malformed JSON, not an object; for labelled records
-    then a missing or non-numeric timestamp and a missing, null, string or
-    non-finite label.
+    Expects the columns added by ``with_parsed``.  Order: null payload,
+    malformed JSON, not an object; for labelled records then a missing or
+    non-numeric timestamp and a missing, null, string or non-finite label.
     """
     t = F.col(text)
-    parsed = parse_payload(text)
-    obj = _map_cast(parsed)
+    parsed = F.col(parsed)
+    obj = F.col(obj)
     reason = (
         F.when(t.isNull(), F.lit(REASON_NULL))
         .when(parsed.isNull(), F.lit(REASON_MALFORMED))

@@ -43,6 +43,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -489,13 +490,17 @@ def run_fold(
 ) -> FoldResult:
     """Run the ordered fold over ``events`` from ``init`` (a state frame).
 
-    The blocked events are written once to the shared folder, since every
-    pass reads them.
+    The blocked events are cached once, since every pass reads them; the
+    final state is checkpointed, so later jobs start from a small table.
     """
     keys = list(spec.keys)
     p, q = spec.p, spec.q
     init_arr = _init_arrays(init, spec) if init is not None else None
-    ev = materialize(_blocked(events, spec), "fold-events")
+    # Every pass reads the blocked events: keep them (memory, spilling to
+    # disk).  The probe below fills the cache; partitions lost with an
+    # executor are recomputed from the input, which numbering makes
+    # deterministic.
+    ev = _blocked(events, spec).persist(StorageLevel.MEMORY_AND_DISK)
     max_blk = ev.agg(F.max("_blk")).first()[0]
     if max_blk is None:
         max_blk = 0

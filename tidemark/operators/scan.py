@@ -155,7 +155,9 @@ def exclusive_scan(
     if max_pos == 0:
         # One block per key: nothing precedes it and it is its own total.  The
         # summaries are kept in memory for both uses.
-        kept = df.select(*keys, POS, ELEM).persist()
+        # Keys are re-aliased so the summaries can be co-grouped with the
+        # frame they were aggregated from.
+        kept = df.select(*[F.col(k).alias(k) for k in keys], POS, ELEM).persist()
         identity = F.array(*[F.lit(float(v)) for v in IDENTITIES[combine](width)])
         return kept.select(*keys, POS, identity.alias(ELEM)), kept.select(*keys, ELEM)
     res = _scan(df.select(*keys, POS, ELEM), list(keys), combine, width, fanout, max_pos)

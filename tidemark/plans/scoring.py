@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import GLOBAL_FAMILY, LIVE_FEATURES, TARGET
-from tidemark.functions.json_codec import as_object, finite_double, number_field, parse_payload
+from tidemark.functions.json_codec import finite_double, number_field, with_parsed
 from tidemark.functions.timefmt import parse_stamp
 from tidemark.operators.scoring import attach_single_model, bar_values, predict_expr, standardize_expr
 from tidemark.plans import inputs
@@ -196,9 +196,8 @@ def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct labelled records whose payload is an object with a finite numeric label."""
-    recs = distinct_records(inputs.label_capture(spark, data_dir))
-    obj = as_object(parse_payload("msg_value"))
-    lab = recs.select("msg_offset", number_field(obj, TARGET).alias("label"))
+    recs = with_parsed(distinct_records(inputs.label_capture(spark, data_dir)).select("msg_offset", "msg_value"))
+    lab = recs.select("msg_offset", number_field("_o", TARGET).alias("label"))
     return lab.where(finite_double(F.col("label")))
 
 

@@ -15,13 +15,12 @@ from tidemark.config import TARGET, TOPIC_FEATURES, TOPIC_LABELS, fresh_dir
 from tidemark.functions.json_codec import (
     DECIMAL_TEXT,
     NUMBER_VARIANT,
-    as_object,
     finite_double,
     number_field,
     numeric_fields,
-    parse_payload,
     rejection_reason,
     string_field,
+    with_parsed,
 )
 from tidemark.plans import inputs
 from tidemark.sources.registry import path_exists
@@ -33,8 +32,7 @@ TOPIC_TABLES = ((TOPIC_FEATURES, "feature_messages"), (TOPIC_LABELS, "label_mess
 def feature_records(records: DataFrame) -> DataFrame:
     """Usable feature records: ``msg_offset, msg_timestamp, timestamp,
     product_id, features`` (numeric fields, booleans as 0/1)."""
-    obj = as_object(parse_payload("msg_value"))
-    parsed = records.select("msg_offset", "msg_timestamp", obj.alias("_o"))
+    parsed = with_parsed(records.select("msg_offset", "msg_timestamp", "msg_value"))
     return parsed.where(F.col("_o").isNotNull()).select(
         "msg_offset",
         "msg_timestamp",
@@ -47,8 +45,7 @@ def feature_records(records: DataFrame) -> DataFrame:
 def label_records(records: DataFrame) -> DataFrame:
     """Learnable labelled records: ``msg_offset, msg_timestamp, timestamp,
     product_id, label, features`` (the label excluded from the features)."""
-    obj = as_object(parse_payload("msg_value"))
-    parsed = records.select("msg_offset", "msg_timestamp", obj.alias("_o")).where(F.col("_o").isNotNull())
+    parsed = with_parsed(records.select("msg_offset", "msg_timestamp", "msg_value")).where(F.col("_o").isNotNull())
     shaped = parsed.select(
         "msg_offset",
         "msg_timestamp",
@@ -64,7 +61,7 @@ def rejects(records: DataFrame, topic: str) -> DataFrame:
     """Records that cannot be used, with the first reason: ``topic,
     msg_offset, reason, value``."""
     reason = rejection_reason("msg_value", labelled=(topic == TOPIC_LABELS))
-    return records.select(
+    return with_parsed(records.select("msg_offset", "msg_value")).select(
         F.lit(topic).alias("topic"), "msg_offset", reason.alias("reason"), F.col("msg_value").alias("value")
     ).where(F.col("reason").isNotNull())
 
@@ -110,10 +107,9 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for topic, table in TOPIC_TABLES:
         cap = inputs.feature_capture(spark, data_dir) if table == "feature_messages" else inputs.label_capture(spark, data_dir)
-        recs = distinct_records(cap)
-        obj = as_object(parse_payload("msg_value"))
+        recs = with_parsed(distinct_records(cap).select("msg_offset", "msg_value"))
         parts.append(
-            recs.select(F.lit(topic).alias("topic"), "msg_offset", obj.alias("_o"))
+            recs.select(F.lit(topic).alias("topic"), "msg_offset", "_o")
             .where(F.col("_o").isNotNull())
             .select("topic", "msg_offset", F.explode("_o").alias("field", "v"))
         )
@@ -181,8 +177,8 @@ def merge_records(spark: SparkSession, table_path: str, records: DataFrame, topi
             "msg_value",
             "msg_timestamp",
         )
-        .groupBy("topic", "msg_offset")
-        .agg(F.first("msg_value").alias("msg_value"), F.min("msg_timestamp").alias("msg_timestamp"))
+        .groupBy("topic", "msg_offset", "msg_value")
+        .agg(F.min("msg_timestamp").alias("msg_timestamp"))
         .withColumn("offset_block", F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("long"))
     )
     if path_exists(spark, table_path):

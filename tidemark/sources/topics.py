@@ -70,13 +70,12 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str, starting: str =
 def distinct_records(captured: DataFrame) -> DataFrame:
     """One row per offset.
 
-    Rows repeating an offset are copies of one record, so any one of them
-    stands for it; the aggregate runs map-side before the shuffle.
+    Rows repeating an offset are copies of one record.  Grouping on the
+    offset and the payload keeps the aggregation buffer fixed-width (the
+    earliest send time), so it runs as a hash aggregate, combined map-side
+    before the shuffle.
     """
-    return captured.groupBy("msg_offset").agg(
-        F.first("msg_value", ignorenulls=False).alias("msg_value"),
-        F.min("msg_timestamp").alias("msg_timestamp"),
-    )
+    return captured.groupBy("msg_offset", "msg_value").agg(F.min("msg_timestamp").alias("msg_timestamp"))
 
 
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:

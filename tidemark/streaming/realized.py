@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import TARGET
-from tidemark.functions.json_codec import as_object, finite_double, number_field, numeric_fields, parse_payload
+from tidemark.functions.json_codec import finite_double, number_field, numeric_fields, with_parsed
 from tidemark.operators.scoring import predict_expr
 
 REALIZED_SCHEMA = (
@@ -28,11 +28,12 @@ REALIZED_SCHEMA = (
 
 def scored_feature_stream(features: DataFrame, model: DataFrame, watermark: str) -> DataFrame:
     """Usable feature records scored with a one-row model (``m_*`` columns)."""
-    obj = as_object(parse_payload("msg_value"))
     recs = (
-        features.withWatermark("msg_timestamp", watermark)
-        .dropDuplicatesWithinWatermark(["msg_offset"])
-        .select("msg_offset", "msg_timestamp", obj.alias("_o"))
+        with_parsed(
+            features.withWatermark("msg_timestamp", watermark)
+            .dropDuplicatesWithinWatermark(["msg_offset"])
+            .select("msg_offset", "msg_timestamp", "msg_value")
+        )
         .where(F.col("_o").isNotNull())
         .select("msg_offset", "msg_timestamp", numeric_fields("_o").alias("x"))
     )
@@ -47,11 +48,10 @@ def scored_feature_stream(features: DataFrame, model: DataFrame, watermark: str)
 
 def label_stream(labels: DataFrame, watermark: str) -> DataFrame:
     """Labelled records that are objects with a finite numeric label."""
-    obj = as_object(parse_payload("msg_value"))
-    recs = (
+    recs = with_parsed(
         labels.withWatermark("msg_timestamp", watermark)
         .dropDuplicatesWithinWatermark(["msg_offset"])
-        .select("msg_offset", "msg_timestamp", obj.alias("_o"))
+        .select("msg_offset", "msg_timestamp", "msg_value")
     )
     shaped = recs.select(
         F.col("msg_offset").alias("l_offset"),

@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.topics import distinct_records
+
 from tidemark.config import TOPIC_FEATURES
 from tidemark.operators.scoring import predict_expr
 from tidemark.plans.topics import feature_records, rejects
@@ -48,9 +50,7 @@ class InjectedStop(RuntimeError):
 
 def _new_records(batch: DataFrame, batch_id: int, cfg: ScorerConfig) -> DataFrame:
     spark = batch.sparkSession
-    recs = batch.groupBy("msg_offset").agg(
-        F.first("msg_value").alias("msg_value"), F.min("msg_timestamp").alias("msg_timestamp")
-    )
+    recs = distinct_records(batch)
     rejects(recs, TOPIC_FEATURES).write.mode("overwrite").parquet(f"{cfg.rejects}/batch_id={batch_id}")
     usable = feature_records(recs)
     if path_exists(spark, cfg.predictions):
