@@ -147,3 +147,42 @@ def materialize(df, label: str):
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the size and modification time of the files under ``paths``."""
+    import hashlib
+
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def derived_table(spark: SparkSession, name: str, sources: list[str], build):
+    """A table derived from ``sources``, built once and kept in the shared folder.
+
+    The folder name carries a fingerprint of the sources, so a changed input
+    builds a new table; an unchanged one is read back.  Writes are atomic
+    (the job commit), so a reader never sees a half-written table.
+    """
+    import os
+
+    path = os.path.join(work_root(spark), "derived", f"{name}-{fingerprint(spark, sources)}")
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df = build()
+        try:
+            df.write.parquet(path)
+        except Exception:
+            if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+                raise
+    return spark.read.parquet(path)

@@ -443,15 +443,12 @@ def _block_stats(ev: DataFrame, spec: FoldSpec) -> DataFrame:
         F.coalesce(F.max(F.when(has_ts, F.lit(1.0))), F.lit(0.0)).alias("_hts"),
         F.coalesce(F.max_by(F.col("_ts"), F.when(has_ts, F.struct("_step", "_id"))), F.lit(0.0)).alias("_lts"),
     ]
-    g = ev.groupBy(*spec.keys, "_blk").agg(*aggs)
-    elem = F.array(
-        *[F.col(f"_c{i}") for i in range(spec.p)],
-        *[F.col(f"_a{i}") for i in range(spec.p)],
-        *[F.col(f"_q{i}") for i in range(spec.p)],
-        F.col("_hts"),
-        F.col("_lts"),
-    )
-    return g.select(*spec.keys, F.col("_blk").alias(POS), elem.alias(ELEM))
+    # The element is built inside the aggregation itself: one plan step.
+    counts = [a for i, a in enumerate(aggs[: 3 * spec.p]) if i % 3 == 0]
+    means = [a for i, a in enumerate(aggs[: 3 * spec.p]) if i % 3 == 1]
+    m2s = [a for i, a in enumerate(aggs[: 3 * spec.p]) if i % 3 == 2]
+    elem = F.array(*counts, *means, *m2s, *aggs[3 * spec.p :])
+    return ev.groupBy(*spec.keys, F.col("_blk").alias(POS)).agg(elem.alias(ELEM))
 
 
 def _carry_moments(pref: np.ndarray, n0, mu0, q0, p: int):

@@ -17,7 +17,9 @@ from tidemark.config import (
     GLOBAL_FAMILY,
     HISTORY_FEATURES,
     LIVE_FEATURES,
+    derived_table,
     fresh_dir,
+    table_path,
 )
 from tidemark.functions.timefmt import format_epoch_ms
 from tidemark.operators.fold import FoldSpec, state_from_versions
@@ -29,8 +31,18 @@ CHUNK_SIZES = (1, 64, 256, 1024, 4096)
 
 
 def bootstrap_state(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Version 0: the history file fitted in 1024-line chunks (per key if given)."""
-    return fit_minibatch(inputs.history(spark, data_dir), DEFAULT_CHUNK, keys=keys)
+    """Version 0: the history file fitted in 1024-line chunks (per key if given).
+
+    Version 0 depends only on the history file, so it is fitted once per
+    version of that file and kept as a derived table for every job that
+    starts from it.
+    """
+    name = "bootstrap" + "".join(f"-{k}" for k in keys)
+
+    def build():
+        return fit_minibatch(inputs.history(spark, data_dir), DEFAULT_CHUNK, keys=keys, fail_if_empty=not keys)
+
+    return derived_table(spark, name, [table_path(data_dir, "history_bars")], build)
 
 
 def publish_bootstrap(state: DataFrame, registry_path: str, commits_path: str, product_col: str | None = None) -> None:
@@ -120,7 +132,7 @@ def train_initial_models_per_product(spark: SparkSession, data_dir: str) -> Data
 def train_online_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's history model continued with that product's live bars."""
     keys = ("product_id",)
-    init = fit_minibatch(inputs.history(spark, data_dir), DEFAULT_CHUNK, keys=keys, fail_if_empty=False)
+    init = bootstrap_state(spark, data_dir, keys=keys)
     res = fit_online(inputs.live(spark, data_dir), init, keys=keys, features=LIVE_FEATURES)
     return state_rows(res.final, keys)
 
