@@ -69,14 +69,12 @@ def model_key_match(left: DataFrame, right: DataFrame):
 def distinct_versions(registry: DataFrame) -> DataFrame:
     """Identical replayed rows count once.
 
-    Rows sharing a model key and version are copies, so one survives.  The
-    aggregate combines map-side, so a heavily replayed version does not load
-    one reducer with all its copies.
+    Rows sharing a model key and version are whole-row copies, so a
+    ``distinct`` over all columns keeps one; it runs as a hash aggregate,
+    combined map-side, so a heavily replayed version does not load one
+    reducer with all its copies.
     """
-    others = [c for c in REGISTRY_COLUMNS if c not in ("model_name", "product_id", "version")]
-    return registry.groupBy("model_name", "product_id", "version").agg(
-        *[F.first(c).alias(c) for c in others]
-    ).select(*REGISTRY_COLUMNS)
+    return registry.select(*REGISTRY_COLUMNS).distinct()
 
 
 def finite_parameters() -> F.Column:
@@ -114,12 +112,23 @@ def servable_versions(registry: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def newest_per_model(versions: DataFrame) -> DataFrame:
-    """The highest version of every model (null product ids group together)."""
-    cols = versions.columns
-    best = versions.groupBy("model_name", "product_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("version")).alias("r")
+    """The highest version of every model (null product ids group together).
+
+    The highest version number per model is a hash aggregate; a semi join on
+    the model key and that version keeps the row itself.
+    """
+    best = (
+        versions.groupBy("model_name", "product_id")
+        .agg(F.max("version").alias("_top"))
+        .withColumnRenamed("model_name", "_m")
+        .withColumnRenamed("product_id", "_p")
+    )
+    cond = (
+        (F.col("model_name") == F.col("_m"))
+        & F.col("product_id").eqNullSafe(F.col("_p"))
+        & (F.col("version") == F.col("_top"))
     )
-    return best.select("r.*")
+    return versions.join(best, cond, "left_semi")
 
 
 def served_global_model(registry: DataFrame, commits: DataFrame, family: str) -> DataFrame:
