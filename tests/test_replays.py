@@ -126,3 +126,13 @@ def test_last_version_equals_online_fit(spark, data_dir):
     for f, r in final.items():
         assert last["weights"][f] == pytest.approx(r["weight"], rel=1e-9, abs=1e-12)
         assert last["trained_through"] == r["trained_through"]
+
+
+def test_online_vs_frozen_matches_parts(spark, data_dir):
+    got = {r["day"]: r for r in replay.online_vs_frozen_error(spark, data_dir).collect()}
+    daily = {r["day"]: r for r in replay.prequential_error_by_day(spark, data_dir).collect()}
+    assert set(got) == set(daily)
+    for day, r in daily.items():
+        assert got[day]["n"] == r["n"]
+        assert got[day]["mae_online"] == pytest.approx(r["mae"], rel=1e-9)
+        assert got[day]["gain"] == pytest.approx(got[day]["mae_frozen"] - r["mae"], rel=1e-9, abs=1e-12)
