@@ -166,16 +166,30 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+def code_digest() -> str:
+    """A digest of this package's source, so derived tables follow code changes."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    base = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def derived_table(spark: SparkSession, name: str, sources: list[str], build):
     """A table derived from ``sources``, built once and kept in the shared folder.
 
-    The folder name carries a fingerprint of the sources, so a changed input
-    builds a new table; an unchanged one is read back.  Writes are atomic
-    (the job commit), so a reader never sees a half-written table.
+    The folder name carries a fingerprint of the sources and of the code, so
+    a changed input or library builds a new table; otherwise it is read back.
+    Writes are atomic (the job commit), so a reader never sees a half-written
+    table.
     """
-    import os
-
-    path = os.path.join(work_root(spark), "derived", f"{name}-{fingerprint(spark, sources)}")
+    key = f"{fingerprint(spark, sources)}-{code_digest()}"
+    path = os.path.join(work_root(spark), "derived", f"{name}-{key}")
     jvm = spark._jvm
     marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
