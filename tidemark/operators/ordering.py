@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Target number of rows per ordering bucket.
@@ -101,7 +101,3 @@ def prefix_max(
     running = F.max(value_col).over(within)
     return joined.withColumn(out_col, F.greatest(F.col("_carry"), running)).drop("_bucket", "_carry")
 
-
-def first_by_position(order: Column, value: Column) -> Column:
-    """Aggregate: ``value`` of the row with the smallest ``order``."""
-    return F.min_by(value, order)

@@ -34,10 +34,6 @@ def stats_width(p: int) -> int:
     return 3 * p + 2
 
 
-def stats_identity(p: int) -> np.ndarray:
-    return np.zeros(stats_width(p))
-
-
 def stats_combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Chan et al. merge of per-feature moments; the later timestamp wins."""
     p = (len(left) - 2) // 3

@@ -18,7 +18,7 @@ from tidemark.functions.timefmt import parse_stamp
 from tidemark.operators.scoring import attach_single_model, bar_values, predict_expr, standardize_expr
 from tidemark.plans import inputs
 from tidemark.plans.topics import feature_records
-from tidemark.sources.registry import newest_per_model, servable_versions
+from tidemark.sources.registry import servable_versions
 from tidemark.sources.topics import distinct_records
 
 

@@ -61,11 +61,6 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
 
-def model_key_match(left: DataFrame, right: DataFrame):
-    """Join condition on the model key; null product ids match each other."""
-    return (left["model_name"] == right["model_name"]) & left["product_id"].eqNullSafe(right["product_id"])
-
-
 def distinct_versions(registry: DataFrame) -> DataFrame:
     """Identical replayed rows count once.
 
