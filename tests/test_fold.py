@@ -88,12 +88,22 @@ def _random_rows(seed, n, keys, features, chunk):
     return rows
 
 
-@pytest.mark.parametrize("chunk,block_rows,fanout", [(1, 16, 3), (5, 20, 2), (1, 10_000, 512)])
-def test_random_matches_sequential(spark, chunk, block_rows, fanout):
+@pytest.mark.parametrize(
+    "chunk,block_rows,fanout,cache", [(1, 16, 3, True), (5, 20, 2, True), (1, 10_000, 512, True), (3, 24, 4, False)]
+)
+def test_random_matches_sequential(spark, chunk, block_rows, fanout, cache):
     features = ("t", "a", "b")
     keys = ["p", "q"]
     rows = _random_rows(7 + chunk, 300, keys, features, chunk)
-    spec = FoldSpec(features=features, keys=("k",), rows_per_step=chunk, block_rows=block_rows, fanout=fanout, listed=features)
+    spec = FoldSpec(
+        features=features,
+        keys=("k",),
+        rows_per_step=chunk,
+        block_rows=block_rows,
+        fanout=fanout,
+        listed=features,
+        cache_events=cache,
+    )
     res = run_fold(_events(spark, rows, spec), spec)
     got = {r["k"]: r for r in res.final.collect()}
     for key in keys:

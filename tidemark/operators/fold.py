@@ -89,7 +89,8 @@ class FoldSpec:
     ``rows_per_step`` sizes blocks: ``block_rows / rows_per_step`` steps each.
     ``eta_col`` and ``rows_per_step_col`` name key columns that carry a
     per-key learning rate or chunk size, so a parameter sweep runs as one
-    keyed fold.
+    keyed fold.  ``cache_events`` keeps the blocked events between passes;
+    turn it off when recomputing them is cheaper than holding them.
     """
 
     features: tuple[str, ...]
@@ -101,6 +102,7 @@ class FoldSpec:
     fanout: int = FANOUT
     eta_col: str | None = None
     rows_per_step_col: str | None = None
+    cache_events: bool = True
 
     @property
     def p(self) -> int:
@@ -497,7 +499,9 @@ def run_fold(
     # disk).  The probe below fills the cache; partitions lost with an
     # executor are recomputed from the input, which numbering makes
     # deterministic.
-    ev = _blocked(events, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    ev = _blocked(events, spec)
+    if spec.cache_events:
+        ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
     max_blk = ev.agg(F.max("_blk")).first()[0]
     if max_blk is None:
         max_blk = 0

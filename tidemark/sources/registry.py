@@ -64,12 +64,14 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
 def distinct_versions(registry: DataFrame) -> DataFrame:
     """Identical replayed rows count once.
 
-    Rows sharing a model key and version are whole-row copies, so a
-    ``distinct`` over all columns keeps one; it runs as a hash aggregate,
-    combined map-side, so a heavily replayed version does not load one
-    reducer with all its copies.
+    A replayed batch writes the same version again; only its write time can
+    differ, so rows are grouped on every other column and keep the earliest
+    write.  It runs as a hash aggregate (fixed-width buffer), combined
+    map-side, so a heavily replayed version does not load one reducer with
+    all its copies.
     """
-    return registry.select(*REGISTRY_COLUMNS).distinct()
+    content = [c for c in REGISTRY_COLUMNS if c != "published_at"]
+    return registry.groupBy(*content).agg(F.min("published_at").alias("published_at")).select(*REGISTRY_COLUMNS)
 
 
 def finite_parameters() -> F.Column:
@@ -110,7 +112,9 @@ def newest_per_model(versions: DataFrame) -> DataFrame:
     """The highest version of every model (null product ids group together).
 
     The highest version number per model is a hash aggregate; a semi join on
-    the model key and that version keeps the row itself.
+    the model key and that version keeps the row itself.  Copies of that one
+    version that differ in anything but content (a redone batch) leave one
+    row; this last step only sees the newest versions, a handful per model.
     """
     best = (
         versions.groupBy("model_name", "product_id")
@@ -123,7 +127,7 @@ def newest_per_model(versions: DataFrame) -> DataFrame:
         & F.col("product_id").eqNullSafe(F.col("_p"))
         & (F.col("version") == F.col("_top"))
     )
-    return versions.join(best, cond, "left_semi")
+    return versions.join(best, cond, "left_semi").dropDuplicates(["model_name", "product_id", "version"])
 
 
 def served_global_model(registry: DataFrame, commits: DataFrame, family: str) -> DataFrame:
