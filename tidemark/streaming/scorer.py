@@ -54,7 +54,17 @@ def _new_records(batch: DataFrame, batch_id: int, cfg: ScorerConfig) -> DataFram
     rejects(recs, TOPIC_FEATURES).write.mode("overwrite").parquet(f"{cfg.rejects}/batch_id={batch_id}")
     usable = feature_records(recs)
     if path_exists(spark, cfg.predictions):
-        done = spark.read.parquet(cfg.predictions).where(F.col("batch_id") < F.lit(batch_id)).select("msg_offset")
+        # Only earlier output within this batch's offset range can collide;
+        # the range filter is pushed to the Parquet scan, whose file
+        # statistics skip the rest of the history.
+        lo, hi = recs.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if lo is None:
+            return usable
+        done = (
+            spark.read.parquet(cfg.predictions)
+            .where((F.col("batch_id") < F.lit(batch_id)) & F.col("msg_offset").between(lo, hi))
+            .select("msg_offset")
+        )
         usable = usable.join(done, "msg_offset", "left_anti")
     return usable
 
