@@ -181,14 +181,16 @@ def code_digest() -> str:
 
 
 def derived_table(spark: SparkSession, name: str, sources: list[str], build):
-    """A table derived from ``sources``, built once and kept in the shared folder.
+    """A table derived from ``sources``, built once per application and kept
+    in the shared folder.
 
-    The folder name carries a fingerprint of the sources and of the code, so
-    a changed input or library builds a new table; otherwise it is read back.
-    Writes are atomic (the job commit), so a reader never sees a half-written
-    table.
+    The folder name carries the application id and a fingerprint of the
+    sources and of the code, so a changed input or library builds a new table;
+    otherwise later jobs of the application read it back.  Writes are atomic
+    (the job commit), so a reader never sees a half-written table.
     """
-    key = f"{fingerprint(spark, sources)}-{code_digest()}"
+    app = spark.sparkContext.applicationId
+    key = f"{app}-{fingerprint(spark, sources)}-{code_digest()}"
     path = os.path.join(work_root(spark), "derived", f"{name}-{key}")
     jvm = spark._jvm
     marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))

@@ -33,9 +33,9 @@ CHUNK_SIZES = (1, 64, 256, 1024, 4096)
 def bootstrap_state(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """Version 0: the history file fitted in 1024-line chunks (per key if given).
 
-    Version 0 depends only on the history file, so it is fitted once per
-    version of that file and kept as a derived table for every job that
-    starts from it.
+    Version 0 depends only on the history file, so within an application it
+    is fitted once per version of that file and kept as a derived table for
+    every job that starts from it.
     """
     name = "bootstrap" + "".join(f"-{k}" for k in keys)
 
