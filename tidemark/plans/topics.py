@@ -196,6 +196,21 @@ def merge_records(spark: SparkSession, table_path: str, records: DataFrame, topi
     return inserted
 
 
+def run_record_merge(records_stream: DataFrame, table_path: str, topic: str, checkpoint: str, available_now: bool = True):
+    """Merge a stream of capture files into the record store as they arrive.
+
+    Each micro-batch is one ``merge_records`` call; since the merge inserts
+    only absent keys, a replayed micro-batch changes nothing.
+    """
+    spark = records_stream.sparkSession
+    writer = records_stream.writeStream.foreachBatch(
+        lambda df, bid: merge_records(spark, table_path, df, topic)
+    ).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def read_record_store(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select("topic", "msg_offset", "msg_value", "msg_timestamp")
 
@@ -203,19 +218,26 @@ def read_record_store(spark: SparkSession, table_path: str) -> DataFrame:
 def upsert_topic_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both captures into one record table keyed by topic and offset.
 
-    The captures are merged in slices (the first half of each, then each
-    whole capture, then the feature capture again) to show that redelivered
-    and overlapping input leaves the table unchanged.
+    The first half of each capture is merged as a table; then both captures
+    are read as streams of files and merged incrementally, overlapping what
+    is already stored; then the feature capture is merged once more.  The
+    overlaps leave the table unchanged.
     """
-    store = fresh_dir(spark, "record-store") + "/records"
+    from tidemark.config import table_path
+    from tidemark.sources.topics import stream_capture
+
+    root = fresh_dir(spark, "record-store")
+    store = root + "/records"
     feats = inputs.feature_capture(spark, data_dir)
     labels = inputs.label_capture(spark, data_dir)
     mid_f = feats.agg(F.percentile_approx("msg_offset", 0.5)).first()[0] or 0
     mid_l = labels.agg(F.percentile_approx("msg_offset", 0.5)).first()[0] or 0
     merge_records(spark, store, feats.where(F.col("msg_offset") <= mid_f), TOPIC_FEATURES)
     merge_records(spark, store, labels.where(F.col("msg_offset") <= mid_l), TOPIC_LABELS)
-    merge_records(spark, store, feats, TOPIC_FEATURES)
-    merge_records(spark, store, labels, TOPIC_LABELS)
+    for topic, table in TOPIC_TABLES:
+        stream = stream_capture(spark, table_path(data_dir, table))
+        query = run_record_merge(stream, store, topic, f"{root}/checkpoint-{topic}")
+        query.awaitTermination()
     merge_records(spark, store, feats, TOPIC_FEATURES)
     return read_record_store(spark, store)
 
