@@ -66,16 +66,37 @@ def rejects(records: DataFrame, topic: str) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def _decode(spark: SparkSession, data_dir: str, table: str, labelled: bool) -> DataFrame:
+    """Decode a capture read as a stream from its earliest record; unusable
+    records go to a rejects table beside the output."""
+    from tidemark.config import configure_session, table_path
+    from tidemark.sources.topics import stream_capture
+    from tidemark.streaming.decoder import run_decoder
+
+    configure_session(spark)
+    root = fresh_dir(spark, f"decode-{table}")
+    out = f"{root}/records"
+    query = run_decoder(
+        stream_capture(spark, table_path(data_dir, table)),
+        out,
+        f"{root}/rejects",
+        f"{root}/checkpoint",
+        labelled,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(out).drop("batch_id")
+
+
 def decode_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable feature record with its numeric fields as a feature map."""
-    recs = distinct_records(inputs.feature_capture(spark, data_dir))
-    return feature_records(recs).select("msg_offset", "timestamp", "product_id", "features")
+    return _decode(spark, data_dir, "feature_messages", False).select("msg_offset", "timestamp", "product_id", "features")
 
 
 def decode_label_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learnable labelled record with its features, label and time."""
-    recs = distinct_records(inputs.label_capture(spark, data_dir))
-    return label_records(recs).select("msg_offset", "timestamp", "product_id", "label", "features")
+    return _decode(spark, data_dir, "label_messages", True).select(
+        "msg_offset", "timestamp", "product_id", "label", "features"
+    )
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
