@@ -21,7 +21,8 @@ from tidemark.sources.topics import distinct_records
 
 def decode_batch(batch: DataFrame, batch_id: int, out: str, rejects_path: str, labelled: bool) -> None:
     spark = batch.sparkSession
-    recs = distinct_records(batch)
+    # Both outputs read the deduplicated records: keep them for the batch.
+    recs = distinct_records(batch).persist()
     topic = TOPIC_LABELS if labelled else TOPIC_FEATURES
     rejects(recs, topic).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
     good = label_records(recs) if labelled else feature_records(recs)
@@ -35,6 +36,7 @@ def decode_batch(batch: DataFrame, batch_id: int, out: str, rejects_path: str, l
             )
             good = good.join(done, "msg_offset", "left_anti")
     good.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    recs.unpersist()
 
 
 def run_decoder(stream: DataFrame, out: str, rejects_path: str, checkpoint: str, labelled: bool, available_now: bool = True):
