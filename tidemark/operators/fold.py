@@ -326,7 +326,7 @@ class _Block:
     def n_steps(self) -> int:
         return len(self.starts)
 
-    def step_matrices(self, eta: float):
+    def step_matrices(self):
         """Per step (G, h) of the mean squared error gradient, for chunked steps."""
         UL = self.U[self.lrows]
         yL = self.y[self.lrows]
@@ -379,7 +379,7 @@ def _compose_block(blk: "_Block", eta: float, q: int):
             ca, cc = _tree(A, c)
             total_A, total_c = ca @ total_A, ca @ total_c + cc
         return total_A, total_c
-    G, h = blk.step_matrices(eta)
+    G, h = blk.step_matrices()
     for a in range(0, len(G), COMPOSE_CHUNK):
         ca, cc = _tree(eye - 2.0 * eta * G[a : a + COMPOSE_CHUNK], 2.0 * eta * h[a : a + COMPOSE_CHUNK])
         total_A, total_c = ca @ total_A, ca @ total_c + cc
@@ -715,7 +715,7 @@ def _replay_blocks(ev, spec, carry, map_prefix, key_fields, want_scores, want_ve
         if blk.online() or blk.n_steps == 0:
             G = h = None
         else:
-            G, h = blk.step_matrices(eta)
+            G, h = blk.step_matrices()
         thetas = _replay(blk, G, h, eta, theta_start)
         ts_f = np.where(np.isnan(blk.ts_ffill), ts0, blk.ts_ffill)
         parts = []
