@@ -72,3 +72,18 @@ def test_stop_before_marker_is_redone_from_committed_model(spark, data_dir):
         "missing_timestamp",
         "bad_label",
     }
+
+
+def test_seed_ignores_uncommitted_rows(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="trainer-")
+    cfg = streams.trainer_config(root, GLOBAL_FAMILY)
+    state = bootstrap_state(spark, data_dir)
+    from tidemark.sources.registry import registry_rows
+
+    # A version written without its commit marker, as after a crash.
+    registry_rows(state, GLOBAL_FAMILY, 7, 3, "interrupted").write.parquet(cfg.registry)
+    spark.createDataFrame([], "model_name string, batch_id bigint, committed_at timestamp").write.parquet(cfg.commits)
+    assert committed_models(spark, cfg).count() == 0
+    seed(spark, cfg, state)
+    served = committed_models(spark, cfg).first()
+    assert served["batch_id"] == -1 and served["version"] == 0
