@@ -27,7 +27,7 @@ from tidemark.llm.common import prepare, read_table
 CACHE_CHUNKS = 400_000
 
 # The white space of the tokenizer's patterns, and its word pattern.
-_WS = r"\t-\r \x85\xa0  -     　"
+_WS = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+"
@@ -90,6 +90,7 @@ class ByteBpe:
         self.steps: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
         self.compatible: dict[tuple[int, int], bool] = {}
 
+        self.pattern = _WORDS
         self._words = regex.compile(_WORDS)
         self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._run = re.compile(f"[{_WS}] | [{_WS}]")
