@@ -35,6 +35,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def joint(*columns: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each row of several integer columns."""
+    key = np.zeros(len(columns[0]), "u8")
+    for column in columns:
+        key = mix(key * np.uint64(_BASE) + column.astype("i8", copy=False).view("u8"))
+    return key
+
+
 class Runs:
     """Hashes of the runs ``[lo, hi)`` of a sequence of 64-bit items."""
 

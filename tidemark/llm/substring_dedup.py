@@ -62,13 +62,23 @@ def _listed(doc, rows, lists):
     """Which of (doc, a, b) rows are in the documents' lists of [a, b] pairs."""
     import numpy as np
 
-    parts = [np.asarray(x if x is not None else [], "i8").reshape(-1, 2) for x in lists]
-    known = np.concatenate([np.empty((0, 2), "i8"), *parts])
-    kind = np.dtype([("doc", "i8"), ("a", "i8"), ("b", "i8")])
-    left, right = np.empty(len(doc), kind), np.empty(len(known), kind)
-    left["doc"], left["a"], left["b"] = doc, *rows
-    right["doc"], right["a"], right["b"] = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), *known.T
-    return np.isin(left, right)
+    from tidemark.llm.rolling import joint
+
+    parts = [x if x is not None else np.empty(0, "i8") for x in lists]
+    known = np.concatenate([np.empty(0, "i8"), *parts])
+    owner = np.repeat(np.arange(len(parts)), [len(p) // 2 for p in parts])
+    return np.isin(joint(doc, *rows), joint(owner, known[::2], known[1::2]))
+
+
+def _distinct(names, *columns):
+    """The distinct rows of integer columns as an Arrow batch."""
+    import numpy as np
+    import pyarrow as pa
+
+    from tidemark.llm.rolling import joint
+
+    rows = np.unique(joint(*columns), return_index=True)[1]
+    return pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in columns], names)
 
 
 def _pairs(column):
@@ -105,9 +115,7 @@ def remove_repeats(
         for batch in batches:
             parsed = Parsed(batch.column(1), window, anchor)
             ids = batch.column(0).to_numpy()[parsed.doc]
-            found = np.stack([parsed.anchor, parsed.block, ids], axis=1) if len(ids) else np.empty((0, 3), "i8")
-            found = np.unique(found.view("i8,i8,i8")).view("i8").reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T], ["anchor", "block", "doc_id"])
+            yield _distinct(["anchor", "block", "doc_id"], parsed.anchor, parsed.block, ids)
 
     found = scratch.keep(whole.mapInArrow(blocks, "anchor long, block long, doc_id long"), "blocks")
     index = scratch.keep(
@@ -137,8 +145,7 @@ def remove_repeats(
             chosen = np.flatnonzero(_listed(parsed.doc, (parsed.anchor, parsed.block), _pairs(batch.column(2))))
             anchors, hashes, doc, _ = parsed.windows(chosen)
             ids = batch.column(0).to_numpy()[doc]
-            rows = np.unique(np.stack([anchors, hashes, ids], axis=1).view("i8,i8,i8")).view("i8").reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], ["anchor", "hash", "doc_id"])
+            yield _distinct(["anchor", "hash", "doc_id"], anchors, hashes, ids)
 
     looked_up = scratch.keep(
         whole.join(borders, "doc_id").mapInArrow(windows, "anchor long, hash long, doc_id long"), "windows"
