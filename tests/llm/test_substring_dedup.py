@@ -67,5 +67,12 @@ def test_one_huge_group(documents):
     assert run(documents(texts)) == brute(list(enumerate(texts)), 50)
 
 
+def test_layout_stays(documents):
+    shared = "\n".join(f"s{i}" for i in range(50))
+    texts = [f"a\n {shared}", f"b \tc\n{shared}  d\n\ne ", " x  y\n"]
+    got = {r[0]: r[1] for r in run(documents(texts), layout=True)}
+    assert got == {0: texts[0], 1: "b \tc d\n\ne", 2: "x  y"}
+
+
 def test_empty_table(documents):
     assert run(documents([])) == []

@@ -92,14 +92,16 @@ def remove_repeats(
     text_col: str = "text",
     window: int = WINDOW,
     anchor: int = ANCHOR,
+    layout: bool = False,
 ) -> DataFrame:
     """Remove each word covered by ``window`` words that also stand in a
     document with a smaller id.
 
     Words are what ASCII white space separates, taken unchanged.  Windows are
     judged on the input, not on what is left.  Returns one row per input row:
-    ``doc_id``, ``text`` (kept words joined by single spaces), ``n_words``,
-    ``n_removed`` and ``spans`` (removed runs of words, as [first, end]).
+    ``doc_id``, ``text`` (kept words joined by single spaces; with ``layout``,
+    kept passages with their own white space), ``n_words``, ``n_removed`` and
+    ``spans`` (removed runs of words, as [first, end]).
     Null and empty texts have no words.  A row without an id is not judged and
     judges no other.  Rows repeated with the same id are one document.
     """
@@ -183,10 +185,17 @@ def remove_repeats(
             data, _ = text_bytes(batch.column(1))
             data, out = data.tobytes(), []
             for lo, hi in zip(parsed.begins[:-1], parsed.begins[1:]):
-                left = np.flatnonzero(~gone[lo:hi]) + lo
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[lo:hi], [False]])))
-                kept = b" ".join([data[a:b] for a, b in zip(parsed.start[left].tolist(), parsed.end[left].tolist())])
-                out.append((kept.decode(), hi - lo, hi - lo - len(left), edges.reshape(-1, 2).tolist()))
+                n_gone = int((edges[1::2] - edges[::2]).sum())
+                if layout:
+                    borders = np.concatenate([[0], edges, [hi - lo]]).reshape(-1, 2) + lo
+                    borders = borders[borders[:, 0] < borders[:, 1]]
+                    first, last = parsed.start[borders[:, 0]], parsed.end[borders[:, 1] - 1]
+                else:
+                    left = np.flatnonzero(~gone[lo:hi]) + lo
+                    first, last = parsed.start[left], parsed.end[left]
+                kept = b" ".join([data[a:b] for a, b in zip(first.tolist(), last.tolist())])
+                out.append((kept.decode(), hi - lo, n_gone, edges.reshape(-1, 2).tolist()))
             columns = list(zip(*out)) or [[]] * 4
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(
