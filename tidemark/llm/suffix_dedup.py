@@ -123,6 +123,33 @@ def merge_runs(runs: list[bytes]):
             node //= 2
 
 
+def _reach(own, order, shares, other, most_other, length: int) -> list[int]:
+    """For each string of ``own``, the longest match with one whose ``other``
+    side brings the whole match to ``length``; 0 if there is none.
+
+    ``order`` sorts ``own``, and ``shares`` tells what each has in common with
+    the one before.  So partners are met by falling match length: the first
+    that is good enough decides, and the walk ends where none can be.
+    """
+    out = [0] * len(own)
+    for place, i in enumerate(order):
+        up, down, best = place, place + 1, 0
+        above = shares[up] if up else -1
+        below = shares[down] if down < len(order) else -1
+        while (share := min(max(above, below), len(own[i]))) > best and share + most_other[i] >= length:
+            if above >= below:
+                up -= 1
+                j, above = order[up], min(above, shares[up]) if up else -1
+            else:
+                j, down = order[down], down + 1
+                below = min(below, shares[down]) if down < len(order) else -1
+            matched = min(share, len(own[j]))
+            if matched > best and matched + common(other[i], other[j]) >= length:
+                best = matched
+        out[i] = best
+    return out
+
+
 def reaches(members: list[tuple[bytes, bytes, int]], shares: list[int], length: int) -> list[tuple[int, int]]:
     """How far each suffix of one anchor is matched to the left and right.
 
@@ -130,30 +157,16 @@ def reaches(members: list[tuple[bytes, bytes, int]], shares: list[int], length:
     ``shares`` what each key shares with the one before.  Only matches of at
     least ``length`` bytes in all count; (0, 0) is none.
     """
-    most_left = [0] * len(members)
-    by_left = sorted(range(len(members)), key=lambda i: members[i][1])
-    for i, j in zip(by_left, by_left[1:]):
-        both = common(members[i][1], members[j][1])
-        most_left[i], most_left[j] = max(most_left[i], both), max(most_left[j], both)
-    out = []
-    for i, (right, left, copies) in enumerate(members):
-        if copies > 1:
-            out.append((len(left), len(right)))
-            continue
-        best_left = best_right = 0
-        for step in (-1, 1):
-            j, share = i, 1 << 30
-            while 0 <= j + step < len(members):
-                share = min(share, shares[max(j, j + step)])
-                j += step
-                if min(share, len(right)) + most_left[i] < length or share <= best_right and best_left == most_left[i]:
-                    break
-                matched = min(share, len(right), len(members[j][0]))
-                before = common(left, members[j][1])
-                if matched + before >= length:
-                    best_left, best_right = max(best_left, before), max(best_right, matched)
-        out.append((best_left, best_right))
-    return out
+    right, left, copies = zip(*members)
+    by_left = sorted(range(len(left)), key=left.__getitem__)
+    left_shares = [0, *(common(left[i], left[j]) for i, j in zip(by_left, by_left[1:]))]
+    most_left, most_right = [0] * len(left), [min(max(x), len(r)) for x, r in zip(zip(shares, [*shares[1:], 0]), right)]
+    most_right[0] = min(shares[1], len(right[0])) if len(right) > 1 else 0
+    for k, i in enumerate(by_left):
+        most_left[i] = max(left_shares[k], left_shares[k + 1] if k + 1 < len(left) else 0)
+    after = _reach(right, range(len(right)), shares, left, most_left, length)
+    before = _reach(left, by_left, left_shares, right, most_right, length)
+    return [(len(x), len(r)) if n > 1 else (b, a) for x, r, n, b, a in zip(left, right, copies, before, after)]
 
 
 def remove_copies(
@@ -233,6 +246,8 @@ def remove_copies(
         out, members, names, shares, before = [], [], [], [], None
 
         def close():
+            if not members:
+                return
             for name, (left, right) in zip(names, reaches(members, shares, length)):
                 if left + right:
                     out.append((before, name, left, right))
