@@ -8,8 +8,9 @@ prefix is posted, which skips the pairs that many documents share.  Collisions
 are then counted on whole signatures, and links confirmed on whole sets.
 
 Long posting lists come from large groups of near copies.  Their members meet
-a few leaders first.  What this leaves apart is compared with all of the list,
-so no link between groups is lost, while pairs inside a group are skipped.
+a few leaders first.  What this leaves apart is joined once more by the rarest
+shingles, so no link between groups is lost, while pairs inside a group are
+skipped.
 """
 
 from __future__ import annotations
@@ -82,6 +83,21 @@ def _sketch(size: int):
     return run
 
 
+def _list(size: int):
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            doc, hashes = shingles(batch.column(2), size)
+            n = np.bincount(doc, minlength=batch.num_rows)
+            ids, groups = (batch.column(k).to_numpy()[doc] for k in (0, 1))
+            columns = (ids, groups, n[doc], hashes.view("i8"))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "g", "n", "shingle"])
+
+    return run
+
+
 def _confirm(size: int, percent: int):
     def run(batches):
         import numpy as np
@@ -200,17 +216,34 @@ def near_duplicates(
     links = links.union(confirmed(apart(candidates, groups), "links-2"))
     groups = scratch.keep(connected(links, scratch, "groups-2"), "groups-2")
 
-    # Long lists: whoever is outside a list's main group meets all of the list.
+    # Long lists that still hold several groups: their documents are posted
+    # under the rarest of their shingles instead, as many as a linked pair
+    # cannot do without.  Whoever is outside a posting's main group meets the
+    # members of other groups there.
     member = long.join(groups.toDF("doc_id", "g"), "doc_id", "left").withColumn("g", F.coalesce("g", "doc_id"))
-    counted = member.groupBy("k", "value", "g").agg(F.count(F.lit(1)).alias("n"))
-    main = counted.groupBy("k", "value").agg(F.max_by("g", F.struct("n", "g")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    main = main.where("parts > 1")
-    outside = member.join(main, ["k", "value"]).where("g <> main")
-    # Lists of one group repeat the same members: each outsider meets a group once.
-    met = outside.join(counted.withColumnRenamed("g", "other").drop("n"), ["k", "value"]).where("g <> other")
-    met = met.select(F.col("doc_id").alias("x"), "other").distinct()
-    joined = member.select(F.col("g").alias("other"), F.col("doc_id").alias("y")).distinct()
-    rest = met.join(joined, "other").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    mixed = member.groupBy("k", "value").agg(F.min("g").alias("a"), F.max("g").alias("z")).where("a < z")
+    open_docs = scratch.keep(member.join(mixed, ["k", "value"]).select("doc_id", "g").distinct(), "open")
+    listed = texts.join(open_docs, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "g", "text")
+    listed = scratch.keep(listed.mapInArrow(_list(shingle), "doc_id long, g long, n long, shingle long"), "shingles")
+    common = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    ranked = (
+        listed.join(common, "shingle")
+        .groupBy("doc_id", "g", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("rare"))
+        .select("doc_id", "g", "n", F.posexplode("rare").alias("at", "r"), (F.col("n") - F.size("rare")).alias("own"))
+        .select("doc_id", "g", "n", "r.shingle", (F.col("own") + F.col("at")).alias("at"))
+    )
+    posted = scratch.keep(ranked.where(f"at <= n - ceil({percent} * n / 100)"), "posted")
+    counted = posted.groupBy("shingle", "g").agg(F.count(F.lit(1)).alias("docs"))
+    main = counted.groupBy("shingle").agg(F.max_by("g", F.struct("docs", "g")).alias("main"))
+    outside = posted.join(main, "shingle").where("g <> main").drop("main")
+    x, y = outside.alias("x"), posted.alias("y")
+    # A linked pair shares this many shingles, so the first one that it shares
+    # leaves at least as many from there on in both sets.
+    least = f"ceil({percent} * (x.n + y.n) / {100 + percent})"
+    enough_left = F.expr(f"x.n - x.at >= {least} and y.n - y.at >= {least}")
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.g") != F.col("y.g")) & enough_left)
+    rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     rest = colliding(rest, "rest").join(candidates, ["a", "b"], "left_anti")
     links = links.union(confirmed(rest, "links-3"))
     groups = connected(links, scratch, "groups-3").toDF("first", "component")
