@@ -35,13 +35,19 @@ def _col(c) -> Column:
 def parse_payload(text) -> Column:
     """The payload as a VARIANT, or null when it is not valid JSON.
 
-    The parser stops after the first complete value, so text after it is
-    checked separately: only JSON white space may follow.
+    The parser stops after the first complete value and ignores what follows.
+    Inside brackets, anything but white space after the value is an error,
+    unless the text closes the bracket itself; then a second element put
+    behind the text is not found.
     """
     t = _col(text)
-    parsed = F.try_parse_json(t)
-    clean_end = t.rlike(r"[\}\]\"0-9el][ \t\r\n]*$")
-    return F.when(clean_end, parsed)
+
+    def elements(*parts):
+        return F.size(F.try_parse_json(F.concat(*parts)).try_cast("array<variant>"))
+
+    alone = elements(F.lit("["), t, F.lit("]")) == 1
+    open_to_the_end = ~t.contains("]") | (elements(F.lit("["), t, F.lit(",1]")) == 2)
+    return F.when(alone & open_to_the_end, F.try_parse_json(t))
 
 
 def as_object(variant) -> Column:

@@ -202,7 +202,7 @@ def merge_records(spark: SparkSession, table_path: str, records: DataFrame, topi
         .agg(F.min("msg_timestamp").alias("msg_timestamp"))
         .withColumn("offset_block", F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("long"))
     )
-    if path_exists(spark, table_path):
+    if path_exists(spark, f"{table_path}/_SUCCESS"):
         touched = incoming.select("topic", "offset_block").distinct()
         stored = spark.read.parquet(table_path)
         # Joining on the partition columns lets dynamic partition pruning skip

@@ -35,10 +35,18 @@ BAR_SCHEMA = T.StructType(
 
 
 def read_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a bar file (Parquet, or a headed CSV) with the declared bar schema."""
+    """Read a bar file (Parquet, or a headed CSV) with the declared bar schema.
+
+    CSV columns are matched by their header, in any order; a missing column is
+    an error, and columns the schema does not know are left out.
+    """
     reader = spark.read.schema(BAR_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        header = spark.read.option("header", True).csv(path).columns
+        if missing := [c for c in BAR_SCHEMA.names if c not in header]:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        fields = [BAR_SCHEMA[c] if c in BAR_SCHEMA.names else T.StructField(c, T.StringType()) for c in header]
+        return spark.read.schema(T.StructType(fields)).option("header", True).csv(path).select(BAR_SCHEMA.names)
     return reader.format(fmt).load(path)
 
 

@@ -191,6 +191,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether a table of ``batch_id=`` folders holds a completely written one.
+
+    A stop during the very first write leaves a folder without any file, whose
+    schema cannot be read.
+    """
+    found = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
+    fs = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(found))
+
+
 def registry_rows(
     state: DataFrame,
     model_name: str,

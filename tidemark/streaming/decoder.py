@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import TOPIC_FEATURES, TOPIC_LABELS
 from tidemark.plans.topics import feature_records, label_records, rejects
-from tidemark.sources.registry import path_exists
+from tidemark.sources.registry import has_batches
 from tidemark.sources.topics import distinct_records
 
 
@@ -26,7 +26,7 @@ def decode_batch(batch: DataFrame, batch_id: int, out: str, rejects_path: str, l
     topic = TOPIC_LABELS if labelled else TOPIC_FEATURES
     rejects(recs, topic).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
     good = label_records(recs) if labelled else feature_records(recs)
-    if path_exists(spark, out):
+    if has_batches(spark, out):
         lo, hi = recs.agg(F.min("msg_offset"), F.max("msg_offset")).first()
         if lo is not None:
             done = (

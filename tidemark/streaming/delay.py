@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.config import DEFAULT_DELAY_TARGET
 from tidemark.operators.ordering import assign_seq
 from tidemark.operators.training import check_delay
-from tidemark.sources.registry import path_exists
+from tidemark.sources.registry import has_batches, path_exists
 
 
 @dataclass
@@ -46,7 +46,7 @@ class DelayStep:
 def _previous_state(spark: SparkSession, cfg: DelayConfig, batch_id: int):
     """Held bars and counters of the newest committed batch before this one."""
     counters_path = f"{cfg.state}/counters"
-    if not path_exists(spark, counters_path):
+    if not has_batches(spark, counters_path):
         return None, None
     counters = spark.read.parquet(counters_path).where(F.col("batch_id") < F.lit(batch_id))
     last = counters.agg(F.max("batch_id")).first()[0]

@@ -3,9 +3,8 @@
 The feature stream is scored with a pinned model (a stream-static join to
 one broadcast row); the labelled stream yields labels.  Both are deduplicated
 on the offset and joined on it.  The join holds unmatched predictions (and
-early labels) as state until the other side arrives; watermarks on the send
-times bound that state to ``max_label_delay``.  The file sink writes each
-matched row exactly once across restarts.
+early labels) as state until the other side arrives, without a time limit.
+The file sink writes each matched row exactly once across restarts.
 
 The hourly roll-up is a second query that reads the realised rows as a
 stream and keeps per-hour sums in complete mode, so late rows land in their
@@ -26,13 +25,11 @@ REALIZED_SCHEMA = (
 )
 
 
-def scored_feature_stream(features: DataFrame, model: DataFrame, watermark: str) -> DataFrame:
+def scored_feature_stream(features: DataFrame, model: DataFrame) -> DataFrame:
     """Usable feature records scored with a one-row model (``m_*`` columns)."""
     recs = (
         with_parsed(
-            features.withWatermark("msg_timestamp", watermark)
-            .dropDuplicatesWithinWatermark(["msg_offset"])
-            .select("msg_offset", "msg_timestamp", "msg_value")
+            features.dropDuplicates(["msg_offset"]).select("msg_offset", "msg_timestamp", "msg_value")
         )
         .where(F.col("_o").isNotNull())
         .select("msg_offset", "msg_timestamp", numeric_fields("_o").alias("x"))
@@ -46,12 +43,10 @@ def scored_feature_stream(features: DataFrame, model: DataFrame, watermark: str)
     )
 
 
-def label_stream(labels: DataFrame, watermark: str) -> DataFrame:
+def label_stream(labels: DataFrame) -> DataFrame:
     """Labelled records that are objects with a finite numeric label."""
     recs = with_parsed(
-        labels.withWatermark("msg_timestamp", watermark)
-        .dropDuplicatesWithinWatermark(["msg_offset"])
-        .select("msg_offset", "msg_timestamp", "msg_value")
+        labels.dropDuplicates(["msg_offset"]).select("msg_offset", "msg_timestamp", "msg_value")
     )
     shaped = recs.select(
         F.col("msg_offset").alias("l_offset"),
@@ -62,18 +57,15 @@ def label_stream(labels: DataFrame, watermark: str) -> DataFrame:
     return shaped.where(finite_double(F.col("label")))
 
 
-def realized_errors(features: DataFrame, labels: DataFrame, model: DataFrame, max_label_delay: str = "7 days") -> DataFrame:
-    """Stream of ``msg_offset, model_version, prediction, label, error, bar_time``."""
-    preds = scored_feature_stream(features, model, max_label_delay)
-    labs = label_stream(labels, max_label_delay)
-    joined = preds.join(
-        labs,
-        F.expr(
-            f"p_offset = l_offset AND l_sent >= p_sent - INTERVAL {max_label_delay} "
-            f"AND l_sent <= p_sent + INTERVAL {max_label_delay}"
-        ),
-        "inner",
-    )
+def realized_errors(features: DataFrame, labels: DataFrame, model: DataFrame) -> DataFrame:
+    """Stream of ``msg_offset, model_version, prediction, label, error, bar_time``.
+
+    A prediction waits for its label, and a label for its prediction, however
+    long it takes: the join has no time limit, so its state grows with the run
+    and belongs in a state store on disk (RocksDB).
+    """
+    preds = scored_feature_stream(features, model)
+    joined = preds.join(label_stream(labels), F.expr("p_offset = l_offset"), "inner")
     return joined.select(
         F.col("p_offset").alias("msg_offset"),
         "model_version",

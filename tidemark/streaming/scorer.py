@@ -28,7 +28,7 @@ from tidemark.sources.topics import distinct_records
 from tidemark.config import TOPIC_FEATURES
 from tidemark.operators.scoring import predict_expr
 from tidemark.plans.topics import feature_records, rejects
-from tidemark.sources.registry import path_exists
+from tidemark.sources.registry import has_batches, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def _new_records(batch: DataFrame, batch_id: int, cfg: ScorerConfig) -> DataFram
     recs = distinct_records(batch)
     rejects(recs, TOPIC_FEATURES).write.mode("overwrite").parquet(f"{cfg.rejects}/batch_id={batch_id}")
     usable = feature_records(recs)
-    if path_exists(spark, cfg.predictions):
+    if has_batches(spark, cfg.predictions):
         # Only earlier output within this batch's offset range can collide;
         # the range filter is pushed to the Parquet scan, whose file
         # statistics skip the rest of the history.
@@ -97,8 +97,8 @@ def model_columns(model: DataFrame) -> DataFrame:
 
 def pin_model(spark: SparkSession, model: DataFrame, path: str) -> DataFrame:
     """Keep the model chosen at the first start; later starts reuse it."""
-    if not path_exists(spark, path):
-        model.limit(1).write.parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        model.limit(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
