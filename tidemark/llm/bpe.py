@@ -13,6 +13,7 @@ then a sequence of look-ups, and no data moves between executors.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import struct
@@ -194,7 +195,20 @@ class ByteBpe:
         return self._lone.split(text) if self._run.search(text) else text.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text as little-endian unsigned 32-bit numbers.
+
+        Encoding makes many small objects and no cycles, so the collector, which
+        would walk the caches again and again, rests meanwhile.
+        """
+        resting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if resting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         parts: list[list] = []
         for text in texts:
             if self._specials and any(s in text for s in self.special):
