@@ -1,6 +1,6 @@
 import random
 
-from tidemark.operators.ordering import assign_seq, prefix_max
+from tidemark.operators.ordering import assign_seq, prefix_max, with_buckets
 
 
 def _rows(seed=3, n=400):
@@ -35,3 +35,12 @@ def test_prefix_max_ignores_nulls(spark):
         if value is not None:
             best[key] = value if best.get(key) is None else max(best[key], value)
     assert got == want
+
+
+def test_one_large_gap_leaves_the_buckets_bounded(spark):
+    lines = list(range(500)) + [10**12 + k for k in range(500)]
+    df = spark.createDataFrame([(n,) for n in lines] + [(None,)], "line_no long").repartition(4)
+    buckets = with_buckets(df, "line_no", 1001, 50).where("line_no is not null").groupBy("_bucket").count().collect()
+    assert len(buckets) >= 20 and max(r["count"] for r in buckets) <= 100
+    got = {r["line_no"]: r["seq"] for r in assign_seq(df.where("line_no is not null"), "line_no", bucket_rows=50).collect()}
+    assert got == {line: k for k, line in enumerate(lines)}

@@ -19,3 +19,28 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), data_dir, sql, 6)
+
+
+def test_version_as_of_each_record_matches_a_plain_loop(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from tidemark.plans.scoring import with_version_as_of
+
+    rnd = random.Random(4)
+    start = datetime(2024, 6, 15)
+
+    def when():
+        return start + timedelta(microseconds=rnd.randrange(60))  # many equal times
+
+    # Versions are committed out of order, and some records come before all.
+    commits = [(v, when() + timedelta(microseconds=5)) for v in range(25)]
+    records = [(k, when()) for k in range(300)] + [(300, None)]
+    got = with_version_as_of(
+        spark.createDataFrame(records, "msg_offset long, msg_timestamp timestamp"),
+        spark.createDataFrame(commits, "version long, committed_at timestamp"),
+        bucket_rows=20,
+    )
+    want = {k: max((v for v, c in commits if t is not None and c <= t), default=None) for k, t in records}
+    assert {r["msg_offset"]: r["version"] for r in got.collect()} == want
+    assert None in want.values()

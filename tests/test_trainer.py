@@ -1,3 +1,4 @@
+import dataclasses
 import os
 import tempfile
 
@@ -87,3 +88,32 @@ def test_seed_ignores_uncommitted_rows(spark, data_dir):
     seed(spark, cfg, state)
     served = committed_models(spark, cfg).first()
     assert served["batch_id"] == -1 and served["version"] == 0
+
+
+def _labelled(spark, offsets, label=0.5):
+    """Labelled records made up for the test."""
+    payload = '{"timestamp": %d, "product_id": "A", "open": %d, "target_price_change_5_minutes": %r}'
+    rows = [(k, payload % (k, k % 7, label)) for k in offsets]
+    return spark.createDataFrame(rows, "msg_offset long, msg_value string").withColumn(
+        "msg_timestamp", F.lit("2024-06-15").cast("timestamp")
+    )
+
+
+@pytest.mark.parametrize("keys", [(), ("product_id",)])
+def test_records_that_first_arrive_late_are_learned_once(spark, keys):
+    cfg = streams.trainer_config(tempfile.mkdtemp(prefix="trainer-"), "late", keys)
+    train_batch(_labelled(spark, [1, 2, 5, 6]), 0, cfg)
+    train_batch(_labelled(spark, [2, 3, 4, 5]), 1, cfg)
+    train_batch(_labelled(spark, [1, 3, 6]), 2, cfg)  # copies only
+    model = committed_models(spark, cfg).first()
+    assert model["version"] == 1 and model["release_seq"] == 6 + cfg.delay_target - 1
+    assert {f["feature"]: f["n"] for f in model["features"]} == {"timestamp": 6, "open": 6}
+
+
+def test_records_of_a_withheld_version_are_reported(spark):
+    cfg = streams.trainer_config(tempfile.mkdtemp(prefix="trainer-"), "diverged")
+    train_batch(_labelled(spark, range(4)), 0, cfg)
+    train_batch(_labelled(spark, range(4, 24), label=1.7e308), 1, dataclasses.replace(cfg, eta=1e10))
+    assert committed_models(spark, cfg).first()["version"] == 0
+    reported = spark.read.parquet(cfg.rejects).where("reason = 'diverged'")
+    assert sorted(r["msg_offset"] for r in reported.collect()) == list(range(4, 24))

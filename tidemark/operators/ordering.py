@@ -1,7 +1,7 @@
 """Dense row positions in file order, computed without a global window.
 
 A window over all rows without ``partitionBy`` runs in one task.  Instead the
-order column is cut into contiguous value ranges (buckets), each bucket is
+order column is cut at its quantiles into contiguous ranges (buckets), each is
 counted, a prefix sum over the small table of counts gives every bucket's
 first position, and a row number inside each bucket finishes the job.  The
 buckets are global value ranges, so a key holding a third of all rows is still
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in cols])
 
 
+def with_buckets(df: DataFrame, order_col: str, rows: int, bucket_rows: int) -> DataFrame:
+    """Adds ``_bucket``: contiguous ranges of ``order_col``, about
+    ``bucket_rows`` of the ``rows`` in each.
+
+    The ranges end at quantiles, so gaps and clusters of values leave them even;
+    only rows of one value always stay together.  Nulls have a null bucket.
+    """
+    parts = math.ceil(rows / bucket_rows)
+    ends = df.approxQuantile(order_col, [k / parts for k in range(1, parts)], 0.25 / parts) if parts > 1 else []
+    if not ends:
+        return df.withColumn("_bucket", F.when(F.col(order_col).isNotNull(), F.lit(0).cast("long")))
+    splits = [-math.inf, *sorted(set(ends)), math.inf]
+    cut = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep").transform(df)
+    return cut.withColumn("_bucket", F.when(F.col(order_col).isNotNull(), F.col("_bucket").cast("long")))
+
+
 def assign_seq(
     df: DataFrame,
     order_col: str,
@@ -44,16 +61,10 @@ def assign_seq(
     how the input is split.
     """
     keys = list(keys)
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    stats = df.agg(F.count(order_col).alias("valued"), F.count(F.lit(1)).alias("n")).first()
+    if stats["valued"] == 0:
         return df.withColumn(seq_col, F.lit(None).cast("long")).limit(0)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, math.ceil(n / bucket_rows))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    with_b = df.withColumn("_bucket", bucket)
+    with_b = with_buckets(df, order_col, stats["n"], bucket_rows)
     counts = with_b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
@@ -86,13 +97,7 @@ def prefix_max(
     small bucket table, then a running maximum inside each bucket.
     """
     keys = list(keys)
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(out_col, F.lit(None).cast(dict(df.dtypes)[value_col])).limit(0)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, math.ceil(n / bucket_rows))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    with_b = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    with_b = with_buckets(df, order_col, df.count(), bucket_rows)
     maxima = with_b.groupBy(*keys, "_bucket").agg(F.max(value_col).alias("_bmax"))
     w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.withColumn("_carry", F.max("_bmax").over(w)).drop("_bmax")

@@ -9,12 +9,13 @@ product, which the optimizer broadcasts when the model table is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import GLOBAL_FAMILY, LIVE_FEATURES, TARGET
 from tidemark.functions.json_codec import finite_double, number_field, with_parsed
 from tidemark.functions.timefmt import parse_stamp
+from tidemark.operators.ordering import BUCKET_ROWS, prefix_max
 from tidemark.operators.scoring import attach_single_model, bar_values, predict_expr, standardize_expr
 from tidemark.plans import inputs
 from tidemark.plans.topics import feature_records
@@ -127,49 +128,28 @@ def score_live_bars_per_product(spark: SparkSession, data_dir: str) -> DataFrame
 # ----------------------------------------------------------------------------
 
 
-def global_serving_intervals(spark: SparkSession, data_dir: str, family: str = GLOBAL_FAMILY) -> DataFrame:
-    """Spans ``[served_from, served_until)`` of each served global version,
-    with its parameters.  The last span is open (``served_until`` null)."""
-    sv = _servable_global(spark, data_dir, family)
-    higher = Window.partitionBy("model_name").orderBy(F.col("version").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    spans = sv.select(
-        "version",
-        "features",
-        "intercept",
-        "trained_through",
-        F.col("committed_at").alias("served_from"),
-        F.min("committed_at").over(higher).alias("served_until"),
-    )
-    return spans.where(F.col("served_until").isNull() | (F.col("served_until") > F.col("served_from")))
-
+def with_version_as_of(records: DataFrame, versions: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Adds ``version``: the highest one committed at or before ``msg_timestamp``.
 
-def as_of_version(records: DataFrame, spans: DataFrame, time_col: str = "msg_timestamp") -> DataFrame:
-    """Attach the version served at each record's time (left join).
-
-    A range join against all records would compare every pair.  Instead each
-    span is listed under every UTC day it covers that also has records (both
-    tables are small: spans and days), and records join on their day, then
-    keep the one span containing their time.
+    Commits and records form one sequence by time, commits first at equal
+    times, and each record takes the running maximum of the versions before it.
+    The work grows with the number of rows, not of pairs.
     """
-    days = records.select(F.to_date(time_col).alias("_day")).distinct()
-    last_day = F.coalesce(F.to_date("served_until"), F.lit("9999-12-31").cast("date"))
-    per_day = spans.join(
-        days, (days["_day"] >= F.to_date(spans["served_from"])) & (days["_day"] <= last_day), "inner"
-    )
-    cond = (
-        (F.to_date(records[time_col]) == per_day["_day"])
-        & (records[time_col] >= per_day["served_from"])
-        & (per_day["served_until"].isNull() | (records[time_col] < per_day["served_until"]))
-    )
-    return records.join(per_day, cond, "left").drop("_day", "served_from", "served_until")
+    at = 2 * F.unix_micros("msg_timestamp") + 1
+    commits = versions.select((2 * F.unix_micros("committed_at")).alias("_at"), F.col("version").alias("_version"))
+    events = records.withColumn("_at", at).unionByName(commits, allowMissingColumns=True)
+    # Times of records are odd, those of commits even.
+    served = prefix_max(events, "_at", "_version", "version", bucket_rows=bucket_rows)
+    return served.where("_at is null or _at % 2 <> 0").drop("_at", "_version")
 
 
 def _scored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = feature_records(distinct_records(inputs.feature_capture(spark, data_dir)))
-    spans = global_serving_intervals(spark, data_dir).withColumnRenamed("features", "features_m")
-    joined = as_of_version(recs, spans)
+    capture = inputs.feature_capture(spark, data_dir)
+    versions = _servable_global(spark, data_dir)
+    served = with_version_as_of(capture.select("msg_timestamp").distinct(), versions)
+    models = versions.select("version", F.col("features").alias("features_m"), "intercept", "trained_through")
+    recs = feature_records(distinct_records(capture))
+    joined = recs.join(served, "msg_timestamp", "left").join(models, "version", "left")
     pred = predict_expr(F.col("features"), F.col("features_m"), F.col("intercept"))
     return joined.select(
         "msg_offset",
