@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import GLOBAL_FAMILY
 from tidemark.plans import streams
-from tidemark.plans.training import bootstrap_state
+from tidemark.plans.training import bootstrap_state, publish_bootstrap
 from tidemark.sources.registry import read_commits, read_registry
 from tidemark.streaming.trainer import InjectedStop, committed_models, seed, train_batch
 from tidemark.sources.topics import read_capture
@@ -117,3 +117,13 @@ def test_records_of_a_withheld_version_are_reported(spark):
     assert committed_models(spark, cfg).first()["version"] == 0
     reported = spark.read.parquet(cfg.rejects).where("reason = 'diverged'")
     assert sorted(r["msg_offset"] for r in reported.collect()) == list(range(4, 24))
+
+
+def test_per_product_bootstraps_stay_out_of_the_global_family(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="bootstrap-")
+    state = bootstrap_state(spark, small_dir, keys=("product_id",))
+    publish_bootstrap(state, f"{root}/registry", f"{root}/commits", product_col="product_id")
+    rows = read_registry(spark, f"{root}/registry")
+    assert rows.count() == state.count() > 1
+    assert rows.where("model_name = 'pc5m-product' and product_id is not null").count() == rows.count()
+    assert [r["model_name"] for r in read_commits(spark, f"{root}/commits").collect()] == ["pc5m-product"]

@@ -48,6 +48,9 @@ DESC_INCREMENTAL = "Model trained incrementally on live data"
 # The global model family of the registry.
 GLOBAL_FAMILY = "pc5m"
 
+# The family of the models that serve one product each.
+PER_PRODUCT_FAMILY = "pc5m-product"
+
 # Topic names.
 TOPIC_FEATURES = "features"
 TOPIC_LABELS = "features_with_target"

@@ -17,6 +17,7 @@ from tidemark.config import (
     GLOBAL_FAMILY,
     HISTORY_FEATURES,
     LIVE_FEATURES,
+    PER_PRODUCT_FAMILY,
     derived_table,
     fresh_dir,
     table_path,
@@ -47,8 +48,9 @@ def bootstrap_state(spark: SparkSession, data_dir: str, keys: tuple[str, ...] =
 
 def publish_bootstrap(state: DataFrame, registry_path: str, commits_path: str, product_col: str | None = None) -> None:
     """Publish version 0 (batch -1, release -1) and then its commit marker."""
-    rows = registry_rows(state, GLOBAL_FAMILY, -1, -1, DESC_INITIAL, product_col=product_col)
-    publish(rows, registry_path, commits_path, GLOBAL_FAMILY, -1)
+    family = PER_PRODUCT_FAMILY if product_col else GLOBAL_FAMILY
+    rows = registry_rows(state, family, -1, -1, DESC_INITIAL, product_col=product_col)
+    publish(rows, registry_path, commits_path, family, -1)
 
 
 def train_initial_model(spark: SparkSession, data_dir: str) -> DataFrame:
