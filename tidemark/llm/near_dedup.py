@@ -213,8 +213,8 @@ def near_duplicates(
     best = ends.groupBy("x").agg(F.max_by(F.struct("a", "b"), F.struct("matches", F.xxhash64("a", "b"))).alias("p"))
     links = confirmed(best.select("p.a", "p.b").distinct(), "links-1")
     groups = scratch.keep(connected(links, scratch, "groups-1"), "groups-1")
-    links = links.union(confirmed(apart(candidates, groups), "links-2"))
-    groups = scratch.keep(connected(links, scratch, "groups-2"), "groups-2")
+    links = confirmed(apart(candidates, groups), "links-2")
+    groups = scratch.keep(connected(links, scratch, "groups-2", groups), "groups-2")
 
     # Long lists that still hold several groups: their documents are posted
     # under the rarest of their shingles instead, as many as a linked pair
@@ -245,8 +245,8 @@ def near_duplicates(
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.g") != F.col("y.g")) & enough_left)
     rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     rest = colliding(rest, "rest").join(candidates, ["a", "b"], "left_anti")
-    links = links.union(confirmed(rest, "links-3"))
-    groups = connected(links, scratch, "groups-3").toDF("first", "component")
+    links = confirmed(rest, "links-3")
+    groups = connected(links, scratch, "groups-3", groups).toDF("first", "component")
 
     members = sketches.select("doc_id", "n_shingles", "key_a", "key_b")
     first = classes.select("key_a", "key_b", "n_shingles", F.col("doc_id").alias("first"))
