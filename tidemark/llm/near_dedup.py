@@ -156,21 +156,23 @@ def near_duplicates(
     lists = (
         posted.join(shared, ["k", "value"])
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "k", "value"))).alias("pairs"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "k", "value"))).alias("pairs"), F.sum("n").alias("met"))
         .where(F.size("pairs") > COORDINATES - prefix)
-        .select("doc_id", F.explode(F.slice("pairs", 1, F.size("pairs") - COORDINATES + prefix)).alias("p"))
-        .select("doc_id", "p.k", "p.value")
+        .select("doc_id", "met", F.explode(F.slice("pairs", 1, F.size("pairs") - COORDINATES + prefix)).alias("p"))
+        .select("doc_id", "met", "p.k", "p.value")
     )
     lists = scratch.keep(lists, "lists")
     lengths = scratch.keep(lists.groupBy("k", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "lengths")
     short = lists.join(lengths.where(F.col("n") <= SHORT).drop("n"), ["k", "value"])
     long = scratch.keep(lists.join(lengths.where(F.col("n") > SHORT).drop("n"), ["k", "value"]), "long")
-    leaders = long.groupBy("k", "value", F.pmod(F.xxhash64("doc_id", "k"), F.lit(LEADERS)).alias("salt")).agg(
-        F.min_by("doc_id", F.xxhash64("k", "doc_id")).alias("b")
+    # Those that collide most lead: they are the middle of a group, linked with
+    # most of it, and lead its other lists too.
+    leaders = long.groupBy("k", "value", F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS)).alias("salt")).agg(
+        F.max_by("doc_id", F.struct("met", "doc_id")).alias("b")
     )
     pairs = (
-        short.withColumnRenamed("doc_id", "a")
-        .join(short.withColumnRenamed("doc_id", "b"), ["k", "value"])
+        short.select("k", "value", F.col("doc_id").alias("a"))
+        .join(short.select("k", "value", F.col("doc_id").alias("b")), ["k", "value"])
         .where("a < b")
         .select("a", "b")
         .union(
