@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import inputs, streams
 from tidemark.sources.registry import servable_versions
 from tidemark.sources.topics import read_capture
-from tidemark.streaming.scorer import read_predictions, refreshing_batch
+from tidemark.streaming.scorer import pin_model, read_predictions, refreshing_batch
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +39,13 @@ def test_refresh_never_goes_back_and_survives_failures(spark, data_dir):
     used = {r["model_version"] for r in preds.select("model_version").distinct().collect()}
     assert used == {newest.first()["version"]}
     assert preds.count() == preds.select("msg_offset").distinct().count()
+
+
+def test_pinned_model_is_kept_and_never_picked_from_several(spark):
+    from tidemark.config import fresh_dir
+
+    path = fresh_dir(spark, "pinned")
+    with pytest.raises(ValueError, match="several"):
+        pin_model(spark, spark.range(2), path)
+    assert [r["id"] for r in pin_model(spark, spark.range(7, 8), path).collect()] == [7]
+    assert [r["id"] for r in pin_model(spark, spark.range(9, 10), path).collect()] == [7]

@@ -109,14 +109,18 @@ def ship_library(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test session) a fresh private folder is created and set.
+    Uses the cluster's ``spark.checkpoint.dir``.  Where it is unset, a new
+    folder under ``/tmp`` of the session's default file system is set.  On a
+    cluster that must be a file system that all executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tidemark-")
+        default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+        if default.getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"/tmp/tidemark-{uuid.uuid4().hex}"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     elif spark.sparkContext.getCheckpointDir() is None:

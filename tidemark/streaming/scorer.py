@@ -96,9 +96,14 @@ def model_columns(model: DataFrame) -> DataFrame:
 
 
 def pin_model(spark: SparkSession, model: DataFrame, path: str) -> DataFrame:
-    """Keep the model chosen at the first start; later starts reuse it."""
+    """Keep the model chosen at the first start; later starts reuse it.
+
+    Fails if ``model`` has several rows: which one serves is not ours to pick.
+    """
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        model.limit(1).write.mode("overwrite").parquet(path)
+        if model.limit(2).count() > 1:
+            raise ValueError("a fixed-model scorer takes one model, but several were given")
+        model.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
