@@ -9,7 +9,7 @@ from tidemark.config import GLOBAL_FAMILY
 from tidemark.plans import streams
 from tidemark.plans.training import bootstrap_state, publish_bootstrap
 from tidemark.sources.registry import read_commits, read_registry
-from tidemark.streaming.trainer import InjectedStop, committed_models, seed, train_batch
+from tidemark.streaming.trainer import committed_models, learn_batch, seed, train_batch
 from tidemark.sources.topics import read_capture
 
 
@@ -56,9 +56,7 @@ def test_stop_before_marker_is_redone_from_committed_model(spark, data_dir):
     seed(spark, cfg, bootstrap_state(spark, data_dir))
     first, second = _capture_halves(spark, data_dir)
     train_batch(first, 0, cfg)
-    stopping = streams.trainer_config(root, GLOBAL_FAMILY, fail_before_marker=1)
-    with pytest.raises(InjectedStop):
-        train_batch(second, 1, stopping)
+    learn_batch(second, 1, cfg)
     # The unmarked rows are never served.
     assert committed_models(spark, cfg).first()["batch_id"] == 0
     train_batch(second, 1, cfg)

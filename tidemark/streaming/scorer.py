@@ -35,19 +35,13 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ScorerConfig:
-    """Output folders of a scorer; ``fail_after_write`` names a batch after whose
-    predictions the scorer stops before completing (used to prove recovery)."""
+    """Output folders of a scorer, and the model that a refreshing one holds."""
 
     predictions: str
     rejects: str
-    fail_after_write: int | None = None
     state: dict = field(default_factory=dict)
 
 
-class InjectedStop(RuntimeError):
-    """Raised on purpose to simulate a scorer stopping mid-batch."""
-
-
 def _new_records(batch: DataFrame, batch_id: int, cfg: ScorerConfig) -> DataFrame:
     spark = batch.sparkSession
     recs = distinct_records(batch)
@@ -71,8 +65,6 @@ def _new_records(batch: DataFrame, batch_id: int, cfg: ScorerConfig) -> DataFram
 
 def _write(scored: DataFrame, batch_id: int, cfg: ScorerConfig) -> None:
     scored.write.mode("overwrite").parquet(f"{cfg.predictions}/batch_id={batch_id}")
-    if cfg.fail_after_write is not None and batch_id == cfg.fail_after_write:
-        raise InjectedStop(f"stopped after writing predictions of batch {batch_id}")
 
 
 def score_with_model(records: DataFrame, model: DataFrame) -> DataFrame:
