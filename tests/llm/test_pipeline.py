@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -41,6 +42,9 @@ def test_decisions_take_effect(spark):
     cut = got["substring_dedup"][7]
     assert cut["text"].startswith("Before it. After it, a b") and cut["n_chars"] == len(cut["text"])
     assert sorted(got["packing"]) == [1, 3, 4, 7, 8]
+    theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, piece in got["packing"].items():
+        assert piece["ids"] == theirs.encode(got["substring_dedup"][i]["text"], add_special_tokens=False).ids + [0]
 
 
 def test_empty_table(spark):
