@@ -59,6 +59,20 @@ def test_odd_rows(spark, documents, odd_texts):
     assert isinstance(empty, Model) and [r["lang_pred"] for r in identify(documents(["a"]), empty).collect()] == ["und"]
 
 
+def test_every_language_is_learned(spark):
+    # Invented languages: each has two words of its own; the last ones are the rarest.
+    words = [f"{a}{b}{a} {b}{a}{b}{b}" for a in "abcdefghijk" for b in "lmnopqrstu"][:103]
+    rows = [(w, f"l{i:03}") for i, w in enumerate(words) for _ in range(2 if i < 100 else 1)]
+    model = train(labelled(spark, rows))
+    assert model.languages == [f"l{i:03}" for i in range(103)]
+    asked = [*words[:2], *words[100:], "12"]
+    got = {r["doc_id"]: r for r in identify(labelled(spark, [(t, None) for t in asked]), model).collect()}
+    assert [got[i]["lang_pred"] for i in range(6)] == ["l000", "l001", "l100", "l101", "l102", "und"]
+    bits = model.code_lengths(asked[:5])
+    want = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
+    assert np.allclose([got[i]["score"] for i in range(5)], want, rtol=1e-4) and got[5]["score"] == 0
+
+
 def test_held_out_accuracy(spark):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.skip("TEST_DATA_DIR is not set")

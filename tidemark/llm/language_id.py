@@ -7,6 +7,10 @@ an unknown byte pays the context's escape cost and is tried in the next shorter
 one.  Statistics are frozen after training.  The language with the shortest
 code wins.  The trees are compiled to tables of exact costs, so that scoring a
 text is a few array look-ups per byte.
+
+Every language of the training texts is learned.  Languages are compiled and
+scored in groups, one group after another, so that memory does not grow with
+their number.
 """
 
 from __future__ import annotations
@@ -14,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import prepare, read_table
+from tidemark.llm.common import Scratch, prepare, read_table
 
 # Longest run of bytes counted: contexts have one byte less.
 LONGEST = 5
-# Documents that a language is learned from, and languages learned at most
-# (those with most documents).  Both bound the model, which is broadcast.
+# Documents that a language is learned from, and languages of a group.  Both
+# bound a group's tables, which are broadcast.
 TRAINING_DOCUMENTS = 300
-LANGUAGES = 100
+GROUP = 8
 # Code length that stands for no language.
 UNKNOWN = "und"
 
@@ -88,8 +92,8 @@ class _Table:
         return out
 
 
-class Model:
-    """Compiled context trees: per run length, a table of runs with the cost of
+class Trees:
+    """Compiled context trees of some languages: per run length, a table of runs with the cost of
     their last byte and the cost of escaping from the run as a context."""
 
     def __init__(self, languages: list[str], counts):
@@ -158,8 +162,21 @@ class Model:
         return out
 
 
+class Model:
+    """All languages in order, and the broadcast ``Trees`` of each group."""
+
+    def __init__(self, languages: list[str], groups: list):
+        self.languages, self.groups = languages, groups
+
+    def code_lengths(self, texts):
+        """Bits of every text under every language."""
+        import numpy as np
+
+        return np.hstack([group.value.code_lengths(texts) for group in self.groups])
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Learn the languages of ``docs`` from ``TRAINING_DOCUMENTS`` whole texts
+    """Learn all languages of ``docs`` from ``TRAINING_DOCUMENTS`` whole texts
     each, chosen by a hash of their ids.  Rows without text or language teach
     nothing; no usable row gives a model without languages."""
     import numpy as np
@@ -167,49 +184,51 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     spark = prepare(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang")).where("lang is not null")
-    most = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    languages = sorted(r["lang"] for r in most.collect())
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        rows.where(F.col("lang").isin(languages))
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= TRAINING_DOCUMENTS)
-        .select("doc_id")
-        .distinct()
+        rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAINING_DOCUMENTS).select("doc_id").distinct()
     )
     sample = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sample.where(F.col("text").isNotNull() & F.col("lang").isin(languages)).join(F.broadcast(chosen), "doc_id")
-    number = {lang: i for i, lang in enumerate(languages)}
-
-    def count(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            texts, langs = (c.to_pylist() for c in batch.columns)
-            for lang in set(langs):
-                data, begins = _joined([t for t, x in zip(texts, langs) if x == lang])
-                inner = np.ones(len(data), bool)
-                for back in range(LONGEST - 1):
-                    inner[begins[:-1] + back] = False
-                for size in range(1, LONGEST + 1):
-                    runs, n = np.unique(_runs(data, size)[inner], return_counts=True)
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "size": np.full(len(n), size, "i8"),
-                            "run": runs.view("i8"),
-                            "language": np.full(len(n), number[lang], "i8"),
-                            "n": n,
-                        }
-                    )
-
-    counts = (
-        sample.select("text", "lang")
-        .mapInArrow(count, "size long, run long, language long, n long")
-        .groupBy("size", "run", "language")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
-    return Model(languages, [counts[c].to_numpy() for c in ("size", "run", "language", "n")])
+    sample = sample.where("text is not null and lang is not null").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    if len(languages) > GROUP:  # read once per group
+        sample = Scratch(spark, "languages").keep(sample, "sample")
+
+    def trees(group: list[str]) -> Trees:
+        number = {lang: i for i, lang in enumerate(group)}
+
+        def count(batches):
+            import pyarrow as pa
+
+            for batch in batches:
+                texts, langs = (c.to_pylist() for c in batch.columns)
+                for lang in set(langs):
+                    data, begins = _joined([t for t, x in zip(texts, langs) if x == lang])
+                    inner = np.ones(len(data), bool)
+                    for back in range(LONGEST - 1):
+                        inner[begins[:-1] + back] = False
+                    for size in range(1, LONGEST + 1):
+                        runs, n = np.unique(_runs(data, size)[inner], return_counts=True)
+                        yield pa.RecordBatch.from_pydict(
+                            {
+                                "size": np.full(len(n), size, "i8"),
+                                "run": runs.view("i8"),
+                                "language": np.full(len(n), number[lang], "i8"),
+                                "n": n,
+                            }
+                        )
+
+        counts = (
+            sample.where(F.col("lang").isin(group))
+            .mapInArrow(count, "size long, run long, language long, n long")
+            .groupBy("size", "run", "language")
+            .agg(F.sum("n").alias("n"))
+            .toArrow()
+        )
+        return Trees(group, [counts[c].to_numpy() for c in ("size", "run", "language", "n")])
+
+    groups = [languages[at : at + GROUP] for at in range(0, len(languages), GROUP)]
+    return Model(languages, [spark.sparkContext.broadcast(trees(group)) for group in groups])
 
 
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,33 +240,50 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     Equal code lengths go to the first language by name.
     """
     spark = prepare(docs.sparkSession)
-    shared = spark.sparkContext.broadcast(model)  # bounded by the training sample
-
-    def run(batches):
-        import re
-
-        import numpy as np
-        import pyarrow as pa
-
-        letter, model = re.compile(r"[^\W\d_]"), shared.value
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            if model.languages:
-                known = [i for i, t in enumerate(texts) if t and letter.search(t)]
-                bits = model.code_lengths([texts[i] for i in known])
-                if known:
-                    best = bits.argmin(1)
-                    more = np.minimum(bits - bits.min(1, keepdims=True), 1000)
-                    langs[known] = np.array(model.languages, object)[best]
-                    scores[known] = 1 / np.exp2(-more).sum(1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
-            )
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(
-        run, "doc_id long, lang_pred string, score double"
+    # ``bits`` is the shortest code so far; ``weight`` adds up the languages'
+    # probabilities relative to that of the best.
+    best = "doc_id long, lang_pred string, bits double, weight double"
+
+    def scorer(trees, names: list[str]):
+        def run(batches):
+            import re
+
+            import numpy as np
+            import pyarrow as pa
+
+            letter, model = re.compile(r"[^\W\d_]"), trees.value
+            for batch in batches:
+                texts = batch["text"].to_pylist()
+                langs = np.array(batch["lang_pred"].to_pylist(), object)
+                bits, weight = (batch[c].to_numpy().copy() for c in ("bits", "weight"))
+                if known := [i for i, t in enumerate(texts) if t and letter.search(t)]:
+                    new = model.code_lengths([texts[i] for i in known])
+                    old, least = bits[known], np.minimum(bits[known], new.min(1))
+                    langs[known] = np.where(least < old, np.array(model.languages, object)[new.argmin(1)], langs[known])
+                    weight[known] = weight[known] * np.exp2(least - old) + np.exp2(least[:, None] - new).sum(1)
+                    bits[known] = least
+                out = {"lang_pred": pa.array(langs, pa.string()), "bits": pa.array(bits), "weight": pa.array(weight)}
+                yield pa.RecordBatch.from_arrays([out[c] if c in out else batch[c] for c in names], names)
+
+        return run
+
+    found = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).alias("text"),
+        F.lit(UNKNOWN).alias("lang_pred"),
+        F.lit(float("inf")).alias("bits"),
+        F.lit(0.0).alias("weight"),
     )
+    scratch = Scratch(spark, "languages") if len(model.groups) > 1 else None
+    for i, trees in enumerate(model.groups, 1):
+        if i == len(model.groups):
+            found = found.mapInArrow(scorer(trees, ["doc_id", "lang_pred", "bits", "weight"]), best)
+        else:  # written, so that no two groups are in memory at once
+            step = found.mapInArrow(scorer(trees, ["doc_id", "lang_pred", "bits", "weight", "text"]), f"{best}, text string")
+            found = scratch.keep(step, f"group-{i}")
+            scratch.drop(f"group-{i - 1}")
+    score = F.when(F.col("weight") > 0, 1 / F.col("weight")).otherwise(0.0)
+    return found.select("doc_id", "lang_pred", score.alias("score"))
 
 
 def fold_of(id_col: str, folds: int):
