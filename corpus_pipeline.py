@@ -28,8 +28,12 @@ def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus itself labels."""
-    found = language_id.identify(docs, language_id.train(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id").distinct()
+    model = language_id.train(docs)
+    if model.languages:
+        rejected = language_id.identify(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
+    else:  # without labels every text is of unknown language, which says nothing against it
+        rejected = docs.where(~F.arrow_udf(language_id.has_letter, "boolean")("text"))
+    rejected = rejected.select("doc_id").distinct()
     return docs.where("doc_id is not null").join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -47,6 +47,12 @@ def test_decisions_take_effect(spark):
         assert piece["ids"] == theirs.encode(got["substring_dedup"][i]["text"], add_special_tokens=False).ids + [0]
 
 
+def test_unlabelled_documents_stay(spark):
+    texts = ["One text.", "Ein Text.", "é", "12 34", "", None]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], COLUMNS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1, 2]
+
+
 def test_empty_table(spark):
     if os.environ.get("TOKENIZER_DIR"):
         assert not any(stages(spark, []).values())

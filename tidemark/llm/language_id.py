@@ -15,6 +15,9 @@ their number.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ def normalised(text: str) -> bytes:
     return b" " * (LONGEST - 1) + b" ".join(text.lower().encode().translate(_LETTERS).split()) + b" "
 
 
+_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -198,8 +202,6 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         number = {lang: i for i, lang in enumerate(group)}
 
         def count(batches):
-            import pyarrow as pa
-
             for batch in batches:
                 texts, langs = (c.to_pylist() for c in batch.columns)
                 for lang in set(langs):
@@ -246,17 +248,14 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
     def scorer(trees, names: list[str]):
         def run(batches):
-            import re
-
             import numpy as np
-            import pyarrow as pa
 
-            letter, model = re.compile(r"[^\W\d_]"), trees.value
+            model = trees.value
             for batch in batches:
                 texts = batch["text"].to_pylist()
                 langs = np.array(batch["lang_pred"].to_pylist(), object)
                 bits, weight = (batch[c].to_numpy().copy() for c in ("bits", "weight"))
-                if known := [i for i, t in enumerate(texts) if t and letter.search(t)]:
+                if known := [i for i, t in enumerate(texts) if t and _LETTER.search(t)]:
                     new = model.code_lengths([texts[i] for i in known])
                     old, least = bits[known], np.minimum(bits[known], new.min(1))
                     langs[known] = np.where(least < old, np.array(model.languages, object)[new.argmin(1)], langs[known])
@@ -286,6 +285,11 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     return found.select("doc_id", "lang_pred", score.alias("score"))
 
 
+def has_letter(texts: pa.Array) -> pa.Array:
+    """Whether each text has a letter, as ``identify`` asks; a null has none."""
+    return pa.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], pa.bool_())
+
+
 def fold_of(id_col: str, folds: int):
     """A fixed fold number from the CRC-32 of an id's decimal text."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
