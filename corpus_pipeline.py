@@ -27,7 +27,11 @@ def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus itself labels."""
+    """Documents with an id and a text that has a letter.
+
+    Every such text counts as the nearest of the labelled languages, so one in
+    a language without labels stays.
+    """
     model = language_id.train(docs)
     if model.languages:
         rejected = language_id.identify(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
