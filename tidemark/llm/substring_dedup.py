@@ -1,13 +1,13 @@
-"""Removal of passages that an earlier document holds, by relative parsing.
+"""Removal of passages that an earlier document holds, by anchor fingerprints.
 
-Documents are parsed against reference blocks taken from the whole corpus.  A
+Documents are compared with blocks taken from the whole corpus.  A
 block is the passage around an anchor: a short run of words whose hash is least
 nearby, so equal passages have their anchors at the same places.  The index
 knows, for each anchor, its blocks and the first document of each block.
 
-Parsing is greedy: a document's block that an earlier document holds is copied
-whole, and neighbouring copies join to one factor.  A factor can end inside a
-block: the anchor is known, the block around it is not.  Only there are the
+A document's block that an earlier document holds is repeated whole, and
+neighbouring ones join to one passage.  A passage can end inside a block: the
+anchor is known, the block around it is not.  Only there are the
 single windows looked up, so that spans are exact to the word.  Texts are never
 compared pairwise, and no step sees all documents that share a passage at once.
 """
@@ -131,7 +131,7 @@ def remove_repeats(
         .agg(F.flatten(F.collect_list("pair")).alias("copied"))
     )
 
-    # Factor borders: an anchor with several blocks, in more than one document.
+    # Passage borders: an anchor with several blocks, in more than one document.
     # The first document of each block stands for the others.
     borders = index.groupBy("anchor").agg(F.min("first").alias("a"), F.max("first").alias("z")).where("a < z")
     borders = (
