@@ -23,7 +23,9 @@ from tidemark.llm.common import Scratch, prepare, read_table
 # Rows of a block.
 BLOCK = 1 << 15
 # Anchors that meet a block in one task.
-ANCHORS = 512
+ANCHORS = 256
+# What a row met through a sorted list costs, in rows scored in their order.
+LISTED = 8
 
 
 class Block:
@@ -46,21 +48,24 @@ class Block:
         import numpy as np
 
         n, used = len(self.ids), np.flatnonzero(anchor)
-        weights, scores, seen = anchor[used], np.zeros(len(self.ids), self.vectors.dtype), np.zeros(len(self.ids), bool)
+        weights, scores, seen = anchor[used], np.zeros(n, self.vectors.dtype), np.zeros(n, bool)
         down = weights > 0
-        depth, step = 0, 16
-        while True:
-            end = min(n, depth + step)
-            places = np.arange(depth, end)[:, None]
-            shown = np.zeros(n, bool)
-            shown[self.ranks[np.where(down, places, n - 1 - places), used]] = True
-            met = np.flatnonzero(shown & ~seen)
-            seen |= shown
-            scores[met] = self.vectors[met] @ anchor
-            last = self.ranks[np.where(down, end - 1, n - end), used]
-            bound = self.vectors[last, used] @ weights if end < n and len(used) else None
-            if bound is None:
-                seen[:] = True  # without a component that counts every score is 0
+        depth, step, bound = 0, 16, float("inf")
+        while bound is not None:
+            end = depth + step
+            if 0 < LISTED * step * len(used) < n - np.count_nonzero(seen):
+                places = np.arange(depth, end)[:, None]
+                shown = np.zeros(n, bool)
+                shown[self.ranks[np.where(down, places, n - 1 - places), used]] = True
+                met = np.flatnonzero(shown & ~seen)
+                seen |= shown
+                scores[met] = self.vectors[met] @ anchor
+                bound = self.vectors[self.ranks[np.where(down, end - 1, n - end), used], used] @ weights
+                if any(bound >= min(high, scores.max()) and bound >= low for _, low, high, _ in windows):
+                    depth, step = end, 2 * step
+                    continue
+            else:  # it costs less to score all rows that are left in their order
+                scores, bound, seen[:] = self.vectors @ anchor, None, True
             found = []
             for k, low, high, allowed in windows:
                 rows = np.flatnonzero(seen & allowed & (scores >= low) & (scores <= high))
@@ -71,21 +76,25 @@ class Block:
                 if bound is not None and bound >= (scores[rows[-1]] if len(rows) == k else low):
                     break
             else:
-                return [[(int(self.ids[r]), int(scores[r])) for r in rows] for rows in found]
+                break
             depth, step = end, 2 * step
+        return [[(int(self.ids[r]), int(scores[r])) for r in rows] for rows in found]
 
 
-def _matrix(lists, width: int):
-    """Integer vectors as a matrix, short ones filled up with zeros.
+def _matrix(*columns):
+    """Arrow columns of integer vectors as one matrix, short ones filled up with zeros.
 
-    Doubles multiply faster and are exact while every sum fits their 53 bits.
+    Floating point multiplies faster and is exact while every sum fits its bits.
     """
     import numpy as np
+    import pyarrow.compute as pc
 
-    out = np.zeros((len(lists), width), "i8")
-    for row, values in zip(out, lists):
-        row[: len(values)] = values
-    return out if len(out) and width * float(np.abs(out).max()) ** 2 >= 2**53 else out.astype("f8")
+    lengths = np.concatenate([pc.list_value_length(c).to_numpy() for c in columns])
+    values = np.concatenate([pc.list_flatten(c).to_numpy() for c in columns])
+    out = np.zeros((len(lengths), lengths.max(initial=0)), "i8")
+    out[np.arange(out.shape[1]) < lengths[:, None]] = values
+    most = out.shape[1] * float(np.abs(out).max(initial=0)) ** 2
+    return out.astype("f4" if most < 2**24 else "f8" if most < 2**53 else "i8")
 
 
 def _meet(rows: DataFrame, anchors: DataFrame, windows_of, k: int, scratch: Scratch, name: str) -> DataFrame:
@@ -112,8 +121,7 @@ def _meet(rows: DataFrame, anchors: DataFrame, windows_of, k: int, scratch: Scra
 
         found = []
         if len(table) and len(queries):
-            width = max(max(map(len, t["vector"])) for t in (table, queries))
-            both = _matrix([*table["vector"].to_pylist(), *queries["vector"].to_pylist()], width)
+            both = _matrix(table["vector"], queries["vector"])
             block = Block(table["id"].to_numpy(), table["label"].to_numpy(), both[: len(table)])
             for query, vector in zip(queries.drop(["vector"]).to_pylist(), both[len(table) :]):
                 numbers, windows = zip(*windows_of(query, block))
@@ -122,7 +130,9 @@ def _meet(rows: DataFrame, anchors: DataFrame, windows_of, k: int, scratch: Scra
         columns = list(zip(*found)) or [[]] * 4
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("anchor_id", "window", "id", "score"), columns)})
 
-    best = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(search, "anchor_id long, window long, id long, score long")
+    # The work follows the pairs, not the bytes: as many tasks as there are groups.
+    left, right = (side.repartition(blocks * groups, "block", "part").groupBy("block", "part") for side in (left, right))
+    best = left.cogroup(right).applyInArrow(search, "anchor_id long, window long, id long, score long")
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return scratch.keep(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), name)
 
