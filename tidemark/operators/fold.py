@@ -469,10 +469,12 @@ class FoldResult:
     own label and time).  ``versions``: one row per
     learn step (``keys, id, step, version, w, b, n, mean, m2, ts, listed``).
     ``standardized``: one row per learn event (``keys, id, step, z``) with
-    the standardised values it was learned with.
+    the standardised values it was learned with.  ``borders``: the state before
+    each block of steps, like ``final`` with the block's first step as ``step``.
     """
 
     final: DataFrame | None = None
+    borders: DataFrame | None = None
     scores: DataFrame | None = None
     versions: DataFrame | None = None
     standardized: DataFrame | None = None
@@ -486,6 +488,7 @@ def run_fold(
     want_scores: bool = False,
     want_versions: bool = False,
     want_standardized: bool = False,
+    want_borders: bool = False,
 ) -> FoldResult:
     """Run the ordered fold over ``events`` from ``init`` (a state frame).
 
@@ -513,7 +516,7 @@ def run_fold(
     # Pass 2: the composed update map of each block (not needed when only the
     # standardised rows are wanted).
     carry = _with_init(stats_prefix.withColumnRenamed(ELEM, "_sp").withColumnRenamed(POS, "_blk"), init_arr, spec)
-    if not (want_final or want_scores or want_versions):
+    if not (want_final or want_scores or want_versions or want_borders):
         identity = F.array(*[F.lit(float(v)) for v in _identity_elem(q)])
         map_prefix = stats_prefix.select(*keys, POS, identity.alias(ELEM))
         result = FoldResult()
@@ -563,6 +566,8 @@ def run_fold(
     result = FoldResult()
     if want_final:
         result.final = materialize(_final_state(spec, events, stats_total, map_total, init_arr), "fold-state")
+    if want_borders:
+        result.borders = _border_states(spec, events, stats_prefix, map_prefix, init_arr)
     if want_scores or want_versions or want_standardized:
         result.scores, result.versions, result.standardized = _replay_blocks(
             ev, spec, carry, map_prefix, key_fields, want_scores, want_versions, want_standardized
@@ -588,8 +593,27 @@ def _final_state(spec, events, stats_total, map_total, init_arr) -> DataFrame:
         )
     else:
         base = _with_init(totals, init_arr, spec)
+    return _apply_totals(base, spec, _key_schema(events, spec))
+
+
+def _border_states(spec, events, stats_prefix, map_prefix, init_arr) -> DataFrame:
+    """The state before each block of steps."""
+    keys = list(spec.keys)
+    before = stats_prefix.withColumnRenamed(ELEM, "_st").join(map_prefix.withColumnRenamed(ELEM, "_mt"), [*keys, POS])
+    step = (F.col(POS) * F.lit(spec.block_steps)).cast("long").alias("step")
+    base = _with_init(before, init_arr, spec).select("*", step)
+    return _apply_totals(base, spec, [*_key_schema(events, spec), T.StructField("step", T.LongType())])
+
+
+def _apply_totals(base: DataFrame, spec: FoldSpec, named: list[T.StructField]) -> DataFrame:
+    """The initial states in ``base`` brought forward by its summaries ``_st`` and ``_mt``.
+
+    ``named`` are the columns that tell the states apart.
+    """
+    p, q = spec.p, spec.q
+    keys = [f.name for f in named]
     schema = T.StructType(
-        _key_schema(events, spec)
+        named
         + [
             T.StructField("features", T.ArrayType(STATE_FEATURE)),
             T.StructField("intercept", T.DoubleType()),

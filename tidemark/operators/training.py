@@ -13,7 +13,7 @@ product); rows are numbered densely within each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import (
@@ -47,20 +47,24 @@ def fit_minibatch(
     features: tuple[str, ...] = HISTORY_FEATURES,
     init: DataFrame | None = None,
     fail_if_empty: bool = True,
+    target: str = TARGET,
+    values: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Fit from ``init`` (zero state when None) with one update per chunk.
 
     Chunks are runs of ``batch_size`` consecutive lines in ``line_no`` order
     (within each key); rows without a finite label are then dropped from
     their chunk.  ``batch_size`` and ``eta`` may name key columns of ``bars``
-    (a sweep).  Returns a state frame; from zero state it is version 0.
+    (a sweep).  ``target`` names the label column; ``values`` gives features by
+    expression where they are not columns of their own name.  Returns a state
+    frame; from zero state it is version 0.
     """
     seq_keys = tuple(k for k in keys)
     numbered = assign_seq(bars, "line_no", keys=seq_keys)
     size = F.col(batch_size) if isinstance(batch_size, str) else F.lit(int(batch_size))
     if not isinstance(batch_size, str) and batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    learn = numbered.where(finite(TARGET))
+    learn = numbered.where(finite(target))
     spec = FoldSpec(
         features=features,
         keys=keys,
@@ -77,8 +81,8 @@ def fit_minibatch(
         kind=F.lit(LEARN),
         id=F.col("line_no"),
         ts=F.col("timestamp"),
-        y=F.col(TARGET),
-        values=bar_feature_values(features),
+        y=F.col(target),
+        values=values or bar_feature_values(features),
     )
     final = run_fold(events, spec, init=init).final
     if init is None:
@@ -125,6 +129,8 @@ def replay_point_in_time(
     eta: float | str = DEFAULT_ETA,
     keys: tuple[str, ...] = (),
     features: tuple[str, ...] = LIVE_FEATURES,
+    target: str = TARGET,
+    values: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Score every bar with the newest version released before it.
 
@@ -133,7 +139,8 @@ def replay_point_in_time(
     bar is scored; labels released after the last bar never are.  Returns
     ``keys, seq, line_no, prediction, model_version, ts, label, timestamp``
     (ts: epoch ms of the serving version's last learned row; label and
-    timestamp: the bar's own).
+    timestamp: the bar's own).  ``target`` and ``values`` are as in
+    ``fit_minibatch``.
     """
     check_delay(delay_target)
     lag = delay_target - 1
@@ -150,11 +157,11 @@ def replay_point_in_time(
         eta=eta if not isinstance(eta, str) else DEFAULT_ETA,
         eta_col=eta if isinstance(eta, str) else None,
     )
-    values = bar_feature_values(features)
+    values = values or bar_feature_values(features)
     scores = make_events(
-        numbered, spec, F.col("seq"), F.lit(SCORE), F.col("line_no"), F.col("timestamp"), F.col(TARGET), values
+        numbered, spec, F.col("seq"), F.lit(SCORE), F.col("line_no"), F.col("timestamp"), F.col(target), values
     )
-    released = numbered.where(finite(TARGET) & (F.col("seq") + F.lit(lag) <= F.col("_last")))
+    released = numbered.where(finite(target) & (F.col("seq") + F.lit(lag) <= F.col("_last")))
     learns = make_events(
         released,
         spec,
@@ -162,7 +169,7 @@ def replay_point_in_time(
         F.lit(LEARN),
         F.col("line_no"),
         F.col("timestamp"),
-        F.col(TARGET),
+        F.col(target),
         values,
     )
     res = run_fold(scores.unionByName(learns), spec, init=init, want_final=False, want_scores=True)
