@@ -153,3 +153,27 @@ def test_label_delay_report(spark, folder):
 
 def test_upsert_topic_captures(spark, folder):
     assert_same(topics.upsert_topic_captures(spark, folder), folder, topics.UPSERT_TOPIC_CAPTURES_SQL)
+
+
+def test_skew(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    served = {i: parse(r["msg_value"])[0] for i, r in distinct(data_dir, "feature_messages").items()}
+    learned = {i: parse(r["msg_value"])[0] for i, r in distinct(data_dir, "label_messages").items()}
+    want = set()
+    for i, b in learned.items():
+        a = served.get(i)
+        if a is None or b is None or not is_number(b.get("timestamp")) or not is_number(b.get(TARGET)) or not math.isfinite(b[TARGET]):
+            continue
+        x, y = numeric(a), numeric(b, (TARGET,))
+        want |= {(i, k, x.get(k), y.get(k)) for k in {*x, *y} if x.get(k) != y.get(k)}
+    got = [tuple(r) for r in topics.training_serving_skew(spark, data_dir).collect()]
+    assert want and len(got) == len(set(got)) and set(got) == want
+
+
+def test_skew_of_equal_numbers(spark):
+    """Made-up records: zero has two signs, and a field can be on one side only."""
+    table = lambda rows: spark.createDataFrame(rows, "msg_offset long, features map<string, double>")
+    served = table([(1, {"a": 0.0, "b": 1.0}), (2, {"a": 1.0}), (4, {"a": 1.0})])
+    learned = table([(1, {"a": -0.0, "c": 2.0}), (3, {"a": 5.0}), (4, {})])
+    got = {tuple(r) for r in topics.feature_skew(served, learned).collect()}
+    assert got == {(1, "b", 1.0, None), (1, "c", None, 2.0), (4, "a", 1.0, None)}

@@ -106,3 +106,30 @@ def prefix_max(
     running = F.max(value_col).over(within)
     return joined.withColumn(out_col, F.greatest(F.col("_carry"), running)).drop("_bucket", "_carry")
 
+
+def running_totals(
+    df: DataFrame,
+    order_col: str,
+    weight_col: str,
+    keys: tuple[str, ...] | list[str] = (),
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """Adds ``up_to`` and ``below``: the sums of ``weight_col`` over the rows of the
+    same ``keys`` with an ``order_col`` of at most, and of less than, the row's own.
+
+    Built like ``assign_seq``.  ``order_col`` is a number and never null.
+    """
+    keys = list(keys)
+    with_b = with_buckets(df, order_col, df.count(), bucket_rows)
+    sums = with_b.groupBy(*keys, "_bucket").agg(F.sum(weight_col).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.withColumn("_carry", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    joined = _null_safe_join(with_b, carry, keys + ["_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    inside = F.sum(weight_col).over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    equal = F.sum(weight_col).over(within.rangeBetween(Window.currentRow, Window.currentRow))
+    return (
+        joined.withColumn("up_to", F.col("_carry") + inside)
+        .withColumn("below", F.col("up_to") - equal)
+        .drop("_bucket", "_carry")
+    )

@@ -128,18 +128,21 @@ def score_live_bars_per_product(spark: SparkSession, data_dir: str) -> DataFrame
 # ----------------------------------------------------------------------------
 
 
-def with_version_as_of(records: DataFrame, versions: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Adds ``version``: the highest one committed at or before ``msg_timestamp``.
+def with_version_as_of(
+    records: DataFrame, versions: DataFrame, bucket_rows: int = BUCKET_ROWS, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Adds ``version``: the highest one committed at or before ``msg_timestamp``,
+    among those with the same ``keys``.
 
     Commits and records form one sequence by time, commits first at equal
     times, and each record takes the running maximum of the versions before it.
     The work grows with the number of rows, not of pairs.
     """
     at = 2 * F.unix_micros("msg_timestamp") + 1
-    commits = versions.select((2 * F.unix_micros("committed_at")).alias("_at"), F.col("version").alias("_version"))
+    commits = versions.select(*keys, (2 * F.unix_micros("committed_at")).alias("_at"), F.col("version").alias("_version"))
     events = records.withColumn("_at", at).unionByName(commits, allowMissingColumns=True)
     # Times of records are odd, those of commits even.
-    served = prefix_max(events, "_at", "_version", "version", bucket_rows=bucket_rows)
+    served = prefix_max(events, "_at", "_version", "version", keys=keys, bucket_rows=bucket_rows)
     return served.where("_at is null or _at % 2 <> 0").drop("_at", "_version")
 
 
@@ -160,6 +163,36 @@ def _scored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def errors_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The realised errors of every model on its own records: ``model_name,
+    product_id, msg_offset, msg_timestamp, error``.
+
+    A product's model meets the records of that product, a global one all; each
+    record is scored by the model's highest version committed at its send time.
+    """
+    keys = ("model_name", "product_id")
+    versions = servable_versions(inputs.registry(spark, data_dir), inputs.commits(spark, data_dir))
+    models = versions.select(*keys).distinct()
+    recs = feature_records(distinct_records(inputs.feature_capture(spark, data_dir))).join(
+        labelled_values(spark, data_dir), "msg_offset"
+    )
+    own = recs.join(models.where("product_id is not null"), "product_id")
+    # Every global model scores every record: one row for each is the work itself.
+    shared = recs.drop("product_id").crossJoin(models.where("product_id is null"))
+    asked = own.unionByName(shared)
+    served = with_version_as_of(asked.select(*keys, "msg_timestamp").distinct(), versions, keys=keys).where("version is not null")
+    model = served.alias("s").join(
+        versions.select(*keys, "version", F.col("features").alias("features_m"), "intercept").alias("v"),
+        F.expr("s.model_name = v.model_name and s.product_id <=> v.product_id and s.version = v.version"),
+    )
+    scorers = model.select("s.model_name", "s.product_id", "s.msg_timestamp", "features_m", "intercept").alias("m")
+    scored = asked.alias("a").join(
+        scorers, F.expr("a.model_name = m.model_name and a.product_id <=> m.product_id and a.msg_timestamp = m.msg_timestamp")
+    )
+    error = predict_expr(F.col("features"), F.col("features_m"), F.col("intercept")) - F.col("label")
+    return scored.select("a.model_name", "a.product_id", "msg_offset", "a.msg_timestamp", error.alias("error"))
+
+
 def score_messages_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model served each feature record: the newest servable global
     version committed at or before the record's send time."""

@@ -164,6 +164,26 @@ def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("msg_offset", "feature_sent", "label_sent", whole_ms.alias("delay_ms"))
 
 
+def feature_skew(served: DataFrame, learned: DataFrame) -> DataFrame:
+    """Every field whose value differs between two sets of records of one topic order.
+
+    Both have ``msg_offset`` and a ``features`` map.  A field that only one of them
+    has differs; numbers compare as doubles.
+    """
+    both = served.alias("s").join(learned.alias("l"), "msg_offset")
+    names = F.array_union(F.map_keys("s.features"), F.map_keys("l.features"))
+    value = lambda side, k: F.try_element_at(F.col(f"{side}.features"), k)
+    fields = F.transform(names, lambda k: F.struct(k.alias("field"), value("s", k).alias("served"), value("l", k).alias("learned")))
+    return both.select("msg_offset", F.inline(F.filter(fields, lambda f: ~f["served"].eqNullSafe(f["learned"]))))
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the trainer learned differently from what the predictor was given for the same bar."""
+    served = feature_records(distinct_records(inputs.feature_capture(spark, data_dir)))
+    learned = label_records(distinct_records(inputs.label_capture(spark, data_dir)))
+    return feature_skew(served.select("msg_offset", "features"), learned.select("msg_offset", "features"))
+
+
 LABEL_DELAY_REPORT_SQL = """
 WITH f AS (SELECT msg_offset, min(msg_timestamp) AS feature_sent FROM feature_messages GROUP BY ALL),
      l AS (SELECT msg_offset, min(msg_timestamp) AS label_sent FROM label_messages GROUP BY ALL)
