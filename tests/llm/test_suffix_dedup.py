@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -32,8 +33,10 @@ def test_merge_of_front_coded_runs(runs):
     assert Counter((k, r) for k, r, _ in got) == Counter((k, i) for i, r in enumerate(runs) for k in r)
 
 
-def test_planted_strings(documents, odd_texts, monkeypatch):
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_planted_strings(documents, odd_texts, monkeypatch, common):
     monkeypatch.setattr(suffix_dedup, "SUFFIXES", 200)
+    monkeypatch.setattr(suffix_dedup, "COMMON", common)
     rng = random.Random(8)
     letters = "abcdé \n"
     make = lambda n: "".join(rng.choice(letters) for _ in range(n))
@@ -51,3 +54,25 @@ def test_planted_strings(documents, odd_texts, monkeypatch):
 
 def test_empty_table(documents):
     assert remove_copies(documents([])).count() == 0
+
+
+def test_common_phrase_in_many_surroundings(documents):
+    """A phrase of 60 bytes stands in 5000 made-up texts, some of which agree on more."""
+    rng = random.Random(1)
+    make = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    phrase = make(60)
+    ends = [make(90) for _ in range(20)]
+    texts = [make(150) + phrase + make(150) for _ in range(4960)]
+    texts += [make(100) + e[rng.randint(0, 15) :] + phrase + f[: rng.randint(40, 90)] + make(100) for e, f in zip(ends, ends[::-1]) for _ in (0, 1)]
+    got = remove_copies(documents(texts))
+    assert sorted(((r[0], bytes(r[1]), *r[2:]) for r in got.collect()), key=str) == brute(list(enumerate(texts)), 200)
+
+
+@given(*[st.integers(0, 160)] * 2, st.integers(40, 200), st.binary(max_size=40))
+def test_matching_suffixes_share_a_group(left, more, right, rest):
+    """Made-up suffixes that agree on ``left`` and ``right`` bytes, 200 in all."""
+    right = max(right, 200 - left)
+    a = b"r" * right, (b"l" * left)[:160]
+    b = (a[0] + rest)[:200], (a[1] + b"x" * more)[:160]
+    keys = [set(suffix_dedup.shares_of(7, *s, 200, 40)) for s in (a, b)]
+    assert keys[0] & keys[1]

@@ -39,11 +39,15 @@ class Scratch:
     """Intermediate tables of one run, in a fresh shared folder.
 
     A written table cuts the lineage: a lost executor costs the tasks it held,
-    not the steps before the table.
+    not the steps before the table.  With ``lean`` the shuffle files behind a
+    table go as soon as it is written, which suits steps that are used only once.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, label: str, lean: bool = False):
         self.spark = spark
+        self.lean = lean
         self.root = fresh_dir(spark, label)
         self._made: set[str] = set()
 
@@ -52,7 +56,12 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under ``name`` and return it as read back."""
-        df.write.parquet(self.path(name))
+        before = self.spark.conf.get(self._CLEANUP)
+        self.spark.conf.set(self._CLEANUP, str(self.lean or before == "true").lower())
+        try:
+            df.write.parquet(self.path(name))
+        finally:
+            self.spark.conf.set(self._CLEANUP, before)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

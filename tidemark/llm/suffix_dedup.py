@@ -11,10 +11,16 @@ and the rest.  The receiving task combines the runs with a loser tree that
 compares two suffixes only behind the prefix both are known to share with the
 last winner.  What neighbours share in the merged order gives the longest match
 to the right of each anchor; the bytes before the anchors give the left.
+
+An anchor can be a common phrase in thousands of different texts.  Then its
+suffixes are dealt out by more of what a match must have in common: two equal
+strings of ``length`` bytes agree either on much that follows the anchor, or on
+less of that and something before it, and so on in steps.
 """
 
 from __future__ import annotations
 
+import hashlib
 import struct
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +34,8 @@ LENGTH = 200
 ANCHOR = 40
 # Distinct suffixes that a merging task receives, on average.
 SUFFIXES = 20_000
+# Distinct suffixes from which on an anchor is dealt out to several tasks.
+COMMON = 2_000
 
 
 class Parsed:
@@ -169,6 +177,22 @@ def reaches(members: list[tuple[bytes, bytes, int]], shares: list[int], length:
     return [(len(x), len(r)) if n > 1 else (b, a) for x, r, n, b, a in zip(left, right, copies, before, after)]
 
 
+def shares_of(anchor: int, right: bytes, left: bytes, length: int, step: int) -> list[int]:
+    """Group keys for a suffix of a common anchor.
+
+    Any two suffixes whose matches to the left and right come to ``length`` bytes
+    have a key in common: one for each multiple of ``step`` that the left match can
+    reach, with the least that is then missing on the right.
+    """
+    keys = []
+    for before in range(0, len(left) + 1, step):
+        after = max(0, length - before - step + 1)
+        if after <= len(right):
+            name = struct.pack("<qH", anchor, before) + left[:before] + right[:after]
+            keys.append(int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "little", signed=True))
+    return keys
+
+
 def remove_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR
 ) -> DataFrame:
@@ -182,7 +206,7 @@ def remove_copies(
     repeat an id, each is a document of its own.
     """
     spark = prepare(docs.sparkSession)
-    scratch = Scratch(spark, "suffix-dedup")
+    scratch = Scratch(spark, "suffix-dedup", lean=True)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     whole = texts.where("doc_id is not null")
 
@@ -201,11 +225,13 @@ def remove_copies(
     found = scratch.keep(whole.mapInArrow(blocks, "anchor long, block long, doc_id long, n long"), "blocks")
     index = found.groupBy("anchor", "block").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))
     index = scratch.keep(index, "index")
-    shared = index.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1").select("anchor")
+    shared = index.groupBy("anchor").agg(F.sum("n").alias("total"), (F.count(F.lit(1)) > COMMON).cast("long").alias("common"))
+    shared = shared.where("total > 1").drop("total")
     # One document sends each distinct suffix, with the number of its copies.
     sent = scratch.keep(index.join(shared, "anchor"), "sent")
+    scratch.drop("index")
     parts = max(1, -(-sent.count() // SUFFIXES))
-    senders = sent.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("anchor", "block", "n"))).alias("sends"))
+    senders = sent.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("anchor", "block", "n", "common"))).alias("sends"))
 
     def sort_runs(batches):
         import pyarrow as pa
@@ -227,13 +253,16 @@ def remove_copies(
             wanted = {}
             for doc, sends in enumerate(batch.column(2)):
                 flat = sends.values.to_pylist()
-                wanted.update({(doc, a, b): n for a, b, n in zip(flat[::3], flat[1::3], flat[2::3])})
+                wanted.update({(doc, a, b): more for a, b, *more in zip(*(flat[k::4] for k in range(4)))})
             rows = zip(*(c.tolist() for c in (p.doc, p.anchor, p.block, p.at, p.lo, p.hi)))
             for doc, a, b, at, lo, hi in rows:
-                if (copies := wanted.pop((doc, a, b), None)) is not None:
-                    key = struct.pack(">q", a) + data[at:hi] + data[lo:at][::-1]
-                    held.setdefault(a % parts, []).append((key, struct.pack("<qqHH", b, copies, hi - at, at - lo)))
-                    size += len(key)
+                copies, split = wanted.pop((doc, a, b), (0, 0))
+                if copies:
+                    right, left = data[at:hi], data[lo:at][::-1]
+                    about = struct.pack("<qqqHH", a, b, copies, len(right), len(left))
+                    for group in shares_of(a, right, left, length, anchor) if split else [a]:
+                        held.setdefault(group % parts, []).append((struct.pack(">q", group) + right + left, about))
+                        size += len(right) + len(left) + len(about)
             if size > 64 << 20:
                 yield packed()
                 held, size = {}, 0
@@ -242,7 +271,7 @@ def remove_copies(
     def match(key, table):
         import pyarrow as pa
 
-        about = [struct.iter_unpack("<qqHH", a) for a in table["about"].to_pylist()]
+        about = [struct.iter_unpack("<qqqHH", a) for a in table["about"].to_pylist()]
         out, members, names, shares, before = [], [], [], [], None
 
         def close():
@@ -250,16 +279,15 @@ def remove_copies(
                 return
             for name, (left, right) in zip(names, reaches(members, shares, length)):
                 if left + right:
-                    out.append((before, name, left, right))
+                    out.append((*name, left, right))
 
         for suffix, run, share in merge_runs(table["run"].to_pylist()):
-            block, copies, right, left = next(about[run])
-            a = struct.unpack_from(">q", suffix)[0]
-            if a != before:
+            a, block, copies, right, left = next(about[run])
+            if suffix[:8] != before:
                 close()
-                members, names, shares, before = [], [], [], a
+                members, names, shares, before = [], [], [], suffix[:8]
             members.append((suffix[8 : 8 + right], suffix[8 + right :], copies))
-            names.append(block)
+            names.append((a, block))
             shares.append(share - 8)
         close()
         columns = list(zip(*out)) or [[]] * 4
@@ -269,6 +297,9 @@ def remove_copies(
     matches = scratch.keep(
         runs.groupBy("part").applyInArrow(match, "anchor long, block long, before long, after long"), "matches"
     )
+    scratch.drop("sent")
+    # A suffix of a common anchor has a match to each side from every group it is in.
+    matches = matches.groupBy("anchor", "block").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     covered = (
         found.join(matches, ["anchor", "block"])
         .groupBy("doc_id")
