@@ -73,6 +73,14 @@ def test_every_language_is_learned(spark):
     assert np.allclose([got[i]["score"] for i in range(5)], want, rtol=1e-4) and got[5]["score"] == 0
 
 
+def test_a_language_without_text_never_wins(spark):
+    rows = [("the cat sat on the mat", "en"), (None, "zz"), ("", "zy"), ("12 !", "zx")]
+    model = train(labelled(spark, rows))
+    assert model.languages == ["en"]
+    asked = labelled(spark, [("吾輩は猫である", None), ("Кошка сидит", None), ("the cat", None)])
+    assert {r["lang_pred"] for r in identify(asked, model).collect()} == {"en"}
+
+
 def test_held_out_accuracy(spark):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.skip("TEST_DATA_DIR is not set")

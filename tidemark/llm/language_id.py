@@ -181,20 +181,23 @@ class Model:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Learn all languages of ``docs`` from ``TRAINING_DOCUMENTS`` whole texts
-    each, chosen by a hash of their ids.  Rows without text or language teach
-    nothing; no usable row gives a model without languages."""
+    each, chosen by a hash of their ids.  Rows without a letter or a language teach
+    nothing, so a language that has only such rows is none; no usable row gives a
+    model without languages."""
     import numpy as np
     from pyspark.sql import Window
 
     spark = prepare(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang")).where("lang is not null")
+    usable = F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")
+    docs = docs.where(usable)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
     languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAINING_DOCUMENTS).select("doc_id").distinct()
     )
     sample = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sample.where("text is not null and lang is not null").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    sample = sample.join(F.broadcast(chosen), "doc_id").select("text", "lang")
     if len(languages) > GROUP:  # read once per group
         sample = Scratch(spark, "languages").keep(sample, "sample")
 
