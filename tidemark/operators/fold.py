@@ -572,6 +572,8 @@ def run_fold(
         result.scores, result.versions, result.standardized = _replay_blocks(
             ev, spec, carry, map_prefix, key_fields, want_scores, want_versions, want_standardized
         )
+    elif spec.cache_events:
+        ev.unpersist()  # the final state is written, and nothing else reads the events
     return result
 
 
