@@ -81,6 +81,18 @@ def test_a_language_without_text_never_wins(spark):
     assert {r["lang_pred"] for r in identify(asked, model).collect()} == {"en"}
 
 
+def test_foreign_texts(spark):
+    """Invented and real phrases: other scripts and other languages are foreign, short words are not."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR is not set")
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = train(docs.where("doc_id % 2 = 0"))
+    assert identify(docs.where("doc_id % 2 = 1"), model).where("foreign").count() == 0
+    asked = ["吾輩は猫である。名前はまだ無い。", "Кошка сидит на окне и смотрит на птиц", "Hello", "ok", "12", "", None]
+    got = {r["doc_id"]: r["foreign"] for r in identify(labelled(spark, [(t, None) for t in asked]), model).collect()}
+    assert [got[i] for i in range(len(asked))] == [True, True, *[False] * 5]
+
+
 def test_held_out_accuracy(spark):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.skip("TEST_DATA_DIR is not set")

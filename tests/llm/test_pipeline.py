@@ -53,6 +53,15 @@ def test_unlabelled_documents_stay(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1, 2]
 
 
+def test_unwanted_languages_go(spark):
+    """Only English is labelled, so a Russian text leaves and an unlabelled English one stays."""
+    english = [f"The fox number {i} jumps over the lazy dog and runs into the wood." for i in range(30)]
+    rows = [(i, t, "en" if i else None, None, None) for i, t in enumerate(english)]
+    rows += [(99, "Кошка сидит на окне и смотрит на птиц, которые летят над лесом.", None, None, None)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == list(range(30))
+
+
 def test_empty_table(spark):
     if os.environ.get("TOKENIZER_DIR"):
         assert not any(stages(spark, []).values())

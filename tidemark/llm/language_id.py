@@ -29,7 +29,9 @@ LONGEST = 5
 # bound a group's tables, which are broadcast.
 TRAINING_DOCUMENTS = 300
 GROUP = 8
-# Code length that stands for no language.
+# Bits by which a text's code must exceed its plain bytes to count as foreign.
+DOUBT = 64
+# Stands for no language.
 UNKNOWN = "und"
 
 
@@ -237,17 +239,21 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
 
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``.
+    """``doc_id``, ``lang_pred``, ``score`` and ``foreign`` of every row of ``docs``.
 
     ``score`` is the language's probability given the code lengths, all
     languages being equally likely before.  A null text, or one without a
     letter, is ``und`` with score 0, as is every text if no language is known.
     Equal code lengths go to the first language by name.
+
+    ``foreign`` marks texts in none of the languages: even the nearest one codes
+    them ``DOUBT`` bits longer than plain bytes would be, so chance does not
+    explain it, and a short text of unusual words is not yet foreign.
     """
     spark = prepare(docs.sparkSession)
     # ``bits`` is the shortest code so far; ``weight`` adds up the languages'
     # probabilities relative to that of the best.
-    best = "doc_id long, lang_pred string, bits double, weight double"
+    best = "doc_id long, lang_pred string, bits double, weight double, n_bytes long"
 
     def scorer(trees, names: list[str]):
         def run(batches):
@@ -275,17 +281,19 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         F.lit(UNKNOWN).alias("lang_pred"),
         F.lit(float("inf")).alias("bits"),
         F.lit(0.0).alias("weight"),
+        F.octet_length(text_col).cast("long").alias("n_bytes"),
     )
     scratch = Scratch(spark, "languages") if len(model.groups) > 1 else None
     for i, trees in enumerate(model.groups, 1):
         if i == len(model.groups):
-            found = found.mapInArrow(scorer(trees, ["doc_id", "lang_pred", "bits", "weight"]), best)
+            found = found.mapInArrow(scorer(trees, ["doc_id", "lang_pred", "bits", "weight", "n_bytes"]), best)
         else:  # written, so that no two groups are in memory at once
-            step = found.mapInArrow(scorer(trees, ["doc_id", "lang_pred", "bits", "weight", "text"]), f"{best}, text string")
+            step = found.mapInArrow(scorer(trees, ["doc_id", "lang_pred", "bits", "weight", "n_bytes", "text"]), f"{best}, text string")
             found = scratch.keep(step, f"group-{i}")
             scratch.drop(f"group-{i - 1}")
     score = F.when(F.col("weight") > 0, 1 / F.col("weight")).otherwise(0.0)
-    return found.select("doc_id", "lang_pred", score.alias("score"))
+    foreign = (F.col("weight") > 0) & (F.col("bits") > 8 * F.col("n_bytes") + F.lit(DOUBT))
+    return found.select("doc_id", "lang_pred", score.alias("score"), foreign.alias("foreign"))
 
 
 def has_letter(texts: pa.Array) -> pa.Array:
