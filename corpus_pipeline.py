@@ -5,8 +5,8 @@ and read back as the ``docs`` of the next.  ``docs`` has the columns of the
 ``documents`` table.  Of these only ``doc_id`` and ``text`` decide; the others
 are carried along and may be null.
 
-Documents without an id or without a letter leave at the first stage, and
-documents that a later stage leaves without text leave there.  Rows that repeat
+Documents without an id, without a letter or in a language that no document is
+labelled with leave at the first stage, and documents that a later stage leaves without text leave there.  Rows that repeat
 an id are treated alike, until near-duplicate removal leaves one of them.
 """
 
@@ -27,14 +27,15 @@ def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with an id and a text that has a letter.
+    """Documents with an id and a text in one of the labelled languages.
 
-    Every such text counts as the nearest of the labelled languages, so one in
-    a language without labels stays.
+    Texts without a letter go, and those that even the nearest language explains
+    worse than no language at all.
     """
     model = language_id.train(docs)
     if model.languages:
-        rejected = language_id.identify(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
+        found = language_id.identify(docs, model)
+        rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | F.col("foreign"))
     else:  # without labels every text is of unknown language, which says nothing against it
         rejected = docs.where(~F.arrow_udf(language_id.has_letter, "boolean")("text"))
     rejected = rejected.select("doc_id").distinct()
