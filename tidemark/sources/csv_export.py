@@ -120,7 +120,7 @@ def read_export(spark: SparkSession, path: str) -> Export:
     rows = lines.where("whole").select("file", "place", F.col("value").alias("text")).unionByName(broken)
     rows = rows.select("place", F.regexp_replace("text", "\r$", "").alias("text"))
 
-    headers = [r["text"].removeprefix("﻿") for r in rows.where("place < 0").select("text").distinct().limit(2).collect()]
+    headers = [r["text"].removeprefix("\ufeff") for r in rows.where("place < 0").select("text").distinct().limit(2).collect()]
     if len(headers) != 1:
         raise ValueError(f"{path} has " + ("parts with different headers" if headers else "no header"))
     names = next(csv.reader(headers[0].splitlines(keepends=True)))
