@@ -39,6 +39,15 @@ def test_words_and_runs():
     assert folded[0] == folded[3]
 
 
+def test_long_words_of_two_letters_differ():
+    """Words built like this one cancel in any polynomial modulo a power of two."""
+    turns = [bin(k).count("1") % 2 for k in range(4096)]
+    for size in (64, 1024, 4096):
+        pair = ["".join("ab"[t ^ flip] for t in turns[:size]) for flip in (0, 1)]
+        hashes = rolling.words(pa.array([*pair, f"x {pair[0]} y"]))[0].tolist()
+        assert hashes[0] != hashes[1] and hashes[0] == hashes[3]
+
+
 def test_planted_passages(documents, odd_texts):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]

@@ -1,7 +1,9 @@
 """Vectorised hashes of words and of passages, for use inside Python workers.
 
 A polynomial hash over prefix sums gives the hash of any run of items in a few
-array operations, however long the run.  All arithmetic is modulo 2**64.
+array operations, however long the run.  All arithmetic is modulo 2**64, where
+such sums can cancel over runs of about a thousand items, so words, whose length
+has no bound, are hashed by letter and place instead.
 """
 
 from __future__ import annotations
@@ -92,8 +94,19 @@ def words(texts, fold: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray
     first[inner] = solid[1:-1][inner]
     last[inner - 1] = solid[1:-1][inner - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = Runs((_FOLDED if fold else _LETTERS)[data])(start, end)
-    return hashes, start, end, np.searchsorted(start, begins)
+    return _word_hashes(data, start, end, fold), start, end, np.searchsorted(start, begins)
+
+
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
+    """The sum of a random number for every letter at its place in the word."""
+    if not len(start):
+        return np.empty(0, "u8")
+    length = end - start
+    first = np.cumsum(length) - length
+    place = np.arange(first[-1] + length[-1]) - np.repeat(first, length)
+    items = (_FOLDED if fold else _LETTERS)[data[~_SPACE[data]]]
+    items += place.view("u8") * np.uint64(_BASE)
+    return mix(np.add.reduceat(mix(mix(items)), first))
 
 
 def _slide(x: np.ndarray, size: int, pick) -> np.ndarray:
