@@ -31,10 +31,12 @@ def test_refresh_never_goes_back_and_survives_failures(spark, data_dir):
     def failing():
         raise IOError("registry unreachable")
 
-    cfg = streams.scorer_config(tempfile.mkdtemp(prefix="refresh-"))
+    root = tempfile.mkdtemp(prefix="refresh-")
+    cfg = streams.scorer_config(root)
     refreshing_batch(parts[0], 0, cfg, lambda: newest)
     refreshing_batch(parts[1], 1, cfg, failing)
-    refreshing_batch(parts[2], 2, cfg, lambda: older)
+    # A restarted scorer knows only its folder.
+    refreshing_batch(parts[2], 2, streams.scorer_config(root), lambda: older)
     preds = read_predictions(spark, cfg)
     used = {r["model_version"] for r in preds.select("model_version").distinct().collect()}
     assert used == {newest.first()["version"]}
@@ -49,3 +51,22 @@ def test_pinned_model_is_kept_and_never_picked_from_several(spark):
         pin_model(spark, spark.range(2), path)
     assert [r["id"] for r in pin_model(spark, spark.range(7, 8), path).collect()] == [7]
     assert [r["id"] for r in pin_model(spark, spark.range(9, 10), path).collect()] == [7]
+
+
+def test_restarted_product_scorer_keeps_its_models_and_scores_each_record_once(spark, data_dir):
+    from tidemark.plans.scoring import product_models
+    from tidemark.sources.topics import stream_capture
+
+    root = tempfile.mkdtemp(prefix="product-scorer-")
+    source = f"{root}/source"
+    cfg = streams.scorer_config(root)
+    capture = read_capture(spark, os.path.join(data_dir, "feature_messages.parquet"))
+    models = product_models(spark, data_dir)
+    early = capture.where("msg_offset % 3 <> 0")
+    for part, given in ((early, models), (capture, models.limit(0))):
+        part.coalesce(1).write.mode("append").parquet(source)
+        streams.run_to_end(streams.run_product_scorer(spark, stream_capture(spark, source), given, root, cfg))
+    columns = ["msg_offset", "product_id", "model_name", "model_version", "prediction"]
+    got = read_predictions(spark, cfg).select(columns)
+    want = streams.stream_score_per_product(spark, data_dir).select(columns)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < got.count()

@@ -1,5 +1,6 @@
 import dataclasses
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -125,3 +126,16 @@ def test_per_product_bootstraps_stay_out_of_the_global_family(spark, small_dir):
     assert rows.count() == state.count() > 1
     assert rows.where("model_name = 'pc5m-product' and product_id is not null").count() == rows.count()
     assert [r["model_name"] for r in read_commits(spark, f"{root}/commits").collect()] == ["pc5m-product"]
+
+
+def test_later_batches_need_neither_the_registry_nor_older_progress(spark):
+    cfg = streams.trainer_config(tempfile.mkdtemp(prefix="trainer-"), "long-lived", ("product_id",))
+    train_batch(_labelled(spark, range(4)), 0, cfg)
+    train_batch(_labelled(spark, range(2, 6)), 1, cfg)
+    root = tempfile.mkdtemp(prefix="trainer-")
+    shutil.copytree(f"{cfg.progress}/offsets/batch_id=1", f"{root}/offsets/batch_id=1")
+    moved = dataclasses.replace(cfg, registry=f"{root}/registry", commits=f"{root}/commits", progress=root)
+    train_batch(_labelled(spark, range(3, 9)), 2, moved)
+    model = committed_models(spark, moved).first()
+    assert model["version"] == 2
+    assert {f["feature"]: f["n"] for f in model["features"]} == {"timestamp": 9, "open": 9}

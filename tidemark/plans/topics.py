@@ -80,6 +80,7 @@ def _decode(spark: SparkSession, data_dir: str, table: str, labelled: bool) -> D
         stream_capture(spark, table_path(data_dir, table)),
         out,
         f"{root}/rejects",
+        f"{root}/seen",
         f"{root}/checkpoint",
         labelled,
     )

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tidemark.config import DEFAULT_DELAY_TARGET
 from tidemark.operators.ordering import assign_seq
 from tidemark.operators.training import check_delay
-from tidemark.sources.registry import has_batches, path_exists
 
 
 @dataclass
@@ -44,17 +43,10 @@ class DelayStep:
 
 
 def _previous_state(spark: SparkSession, cfg: DelayConfig, batch_id: int):
-    """Held bars and counters of the newest committed batch before this one."""
-    counters_path = f"{cfg.state}/counters"
-    if not has_batches(spark, counters_path):
+    """The held bars and counters that the batch before this one left."""
+    if batch_id == 0:
         return None, None
-    counters = spark.read.parquet(counters_path).where(F.col("batch_id") < F.lit(batch_id))
-    last = counters.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None, None
-    counters = counters.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-    held_path = f"{cfg.state}/held/batch_id={last}"
-    held = spark.read.parquet(held_path) if path_exists(spark, held_path) else None
+    held, counters = (spark.read.parquet(f"{cfg.state}/{part}/batch_id={batch_id - 1}") for part in ("held", "counters"))
     return held, counters
 
 

@@ -2,23 +2,24 @@
 
 Predictions are written by ``foreachBatch`` into a table partitioned by
 ``batch_id``.  A batch overwrites its own partition, so a replayed batch
-replaces its output instead of appending it, and it skips offsets already
-written by earlier batches, so a redelivered record is scored once.  The
-check reads only the stored offsets of earlier batches.
+replaces its output instead of appending it, and it skips offsets that
+earlier batches had, so a redelivered record is scored once.  What a batch needs
+to know of the past is what the one before it left, so its cost does not grow
+with the age of the stream.
 
 * fixed: the newest servable model when the stream first starts, pinned in
   the run folder so a restart keeps it;
 * refreshing: the newest servable model reloaded before every micro-batch,
-  never going back to a lower version (a failed or empty refresh keeps the
-  previous model);
-* per product: every product's newest servable model, read when the stream
-  first starts.
+  never going back to a lower version, not even after a restart (a failed or
+  empty refresh keeps the previous model);
+* per product: every product's newest servable model when the stream first
+  starts, kept in the run folder.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,43 +29,30 @@ from tidemark.sources.topics import distinct_records
 from tidemark.config import TOPIC_FEATURES
 from tidemark.operators.scoring import predict_expr
 from tidemark.plans.topics import feature_records, rejects
-from tidemark.sources.registry import has_batches, path_exists
+from tidemark.sources.registry import path_exists
+from tidemark.streaming.offsets import first_seen, keep_ranges
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class ScorerConfig:
-    """Output folders of a scorer, and the model that a refreshing one holds."""
+    """Folders of a scorer: its output, the offsets it has ``seen``, and the model
+    that ``served`` each batch of a refreshing one."""
 
     predictions: str
     rejects: str
-    state: dict = field(default_factory=dict)
+    seen: str
+    served: str
 
 
-def _new_records(batch: DataFrame, batch_id: int, cfg: ScorerConfig) -> DataFrame:
-    spark = batch.sparkSession
-    recs = distinct_records(batch)
+def _write_scored(batch: DataFrame, batch_id: int, cfg: ScorerConfig, score) -> None:
+    """Write what ``score`` makes of the batch's new usable records, and the rejects."""
+    recs = first_seen(distinct_records(batch), batch_id, cfg.seen).persist()
     rejects(recs, TOPIC_FEATURES).write.mode("overwrite").parquet(f"{cfg.rejects}/batch_id={batch_id}")
-    usable = feature_records(recs)
-    if has_batches(spark, cfg.predictions):
-        # Only earlier output within this batch's offset range can collide;
-        # the range filter is pushed to the Parquet scan, whose file
-        # statistics skip the rest of the history.
-        lo, hi = recs.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        if lo is None:
-            return usable
-        done = (
-            spark.read.parquet(cfg.predictions)
-            .where((F.col("batch_id") < F.lit(batch_id)) & F.col("msg_offset").between(lo, hi))
-            .select("msg_offset")
-        )
-        usable = usable.join(done, "msg_offset", "left_anti")
-    return usable
-
-
-def _write(scored: DataFrame, batch_id: int, cfg: ScorerConfig) -> None:
-    scored.write.mode("overwrite").parquet(f"{cfg.predictions}/batch_id={batch_id}")
+    score(feature_records(recs)).write.mode("overwrite").parquet(f"{cfg.predictions}/batch_id={batch_id}")
+    keep_ranges(recs, batch_id, cfg.seen)
+    recs.unpersist()
 
 
 def score_with_model(records: DataFrame, model: DataFrame) -> DataFrame:
@@ -87,60 +75,62 @@ def model_columns(model: DataFrame) -> DataFrame:
     )
 
 
+def keep_first(models: DataFrame, path: str) -> DataFrame:
+    """``models`` as they were when first written to ``path``."""
+    spark = models.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        models.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def pin_model(spark: SparkSession, model: DataFrame, path: str) -> DataFrame:
     """Keep the model chosen at the first start; later starts reuse it.
 
     Fails if ``model`` has several rows: which one serves is not ours to pick.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        if model.limit(2).count() > 1:
-            raise ValueError("a fixed-model scorer takes one model, but several were given")
-        model.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS") and model.limit(2).count() > 1:
+        raise ValueError("a fixed-model scorer takes one model, but several were given")
+    return keep_first(model, path)
 
 
 def fixed_batch(batch: DataFrame, batch_id: int, cfg: ScorerConfig, model: DataFrame) -> None:
-    scored = score_with_model(_new_records(batch, batch_id, cfg), model)
-    _write(scored, batch_id, cfg)
+    _write_scored(batch, batch_id, cfg, lambda records: score_with_model(records, model))
 
 
 def refreshing_batch(batch: DataFrame, batch_id: int, cfg: ScorerConfig, load_model) -> None:
     """Score with the newest servable model, never a lower version than before."""
-    current = cfg.state.get("model")
+    spark = batch.sparkSession
+    model = None
+    if batch_id > 0:
+        model = spark.read.parquet(f"{cfg.served}/batch_id={batch_id - 1}")
+    row = model.first() if model is not None else None
     try:
         fresh = load_model()
-        row = fresh.select("version").first() if fresh is not None else None
-        if row is not None and (current is None or row["version"] >= cfg.state["version"]):
-            cfg.state["model"] = _snapshot(fresh)
-            cfg.state["version"] = row["version"]
+        newest = model_columns(fresh).first() if fresh is not None else None
+        if newest is not None and (row is None or newest["m_version"] >= row["m_version"]):
+            # The values as they are now: later registry changes cannot alter them.
+            row, model = newest, spark.createDataFrame([newest], model_columns(fresh).schema)
     except Exception as exc:  # a failed refresh keeps serving the previous model
-        log.warning("model refresh failed, keeping version %s: %s", cfg.state.get("version"), exc)
-    if cfg.state.get("model") is None:
+        log.warning("model refresh failed, keeping version %s: %s", row and row["m_version"], exc)
+    if row is None:
         raise LookupError("no servable model to score with")
-    scored = score_with_model(_new_records(batch, batch_id, cfg), cfg.state["model"])
-    _write(scored, batch_id, cfg)
-
-
-def _snapshot(model: DataFrame) -> DataFrame:
-    """The model's values as a literal one-row frame: later registry changes
-    cannot alter a model already chosen."""
-    row = model_columns(model).first()
-    spark = model.sparkSession
-    return spark.createDataFrame([row], model_columns(model).schema)
+    model.write.mode("overwrite").parquet(f"{cfg.served}/batch_id={batch_id}")
+    _write_scored(batch, batch_id, cfg, lambda records: score_with_model(records, model))
 
 
 def per_product_batch(batch: DataFrame, batch_id: int, cfg: ScorerConfig, models: DataFrame) -> None:
-    recs = _new_records(batch, batch_id, cfg)
-    rows = recs.join(models, recs["product_id"] == models["_pid"], "left")
     pred = predict_expr(F.col("features"), F.col("_features"), F.col("_intercept"))
-    scored = rows.select(
-        "msg_offset",
-        "product_id",
-        "model_name",
-        "model_version",
-        F.when(F.col("model_version").isNotNull(), pred).alias("prediction"),
-    )
-    _write(scored, batch_id, cfg)
+
+    def score(records):
+        return records.join(models, records["product_id"] == models["_pid"], "left").select(
+            "msg_offset",
+            "product_id",
+            "model_name",
+            "model_version",
+            F.when(F.col("model_version").isNotNull(), pred).alias("prediction"),
+        )
+
+    _write_scored(batch, batch_id, cfg, score)
 
 
 def start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
