@@ -177,3 +177,18 @@ def test_skew_of_equal_numbers(spark):
     learned = table([(1, {"a": -0.0, "c": 2.0}), (3, {"a": 5.0}), (4, {})])
     got = {tuple(r) for r in topics.feature_skew(served, learned).collect()}
     assert got == {(1, "b", 1.0, None), (1, "c", None, 2.0), (4, "a", 1.0, None)}
+
+
+def test_decoder_takes_a_redelivered_record_once(spark):
+    import tempfile
+
+    from tidemark.streaming.decoder import decode_batch
+
+    root = tempfile.mkdtemp(prefix="decoder-")
+    # Records made up for the test; offset 2 holds no JSON.
+    rows = [(k, "{" if k == 2 else '{"timestamp": %d, "product_id": "A", "open": 1}' % k, None) for k in range(6)]
+    for batch_id, part in enumerate((rows[:4], rows[2:5], rows)):
+        batch = spark.createDataFrame(part, "msg_offset long, msg_value string, msg_timestamp timestamp")
+        decode_batch(batch, batch_id, f"{root}/records", f"{root}/rejects", f"{root}/seen", False)
+    assert sorted(r["msg_offset"] for r in spark.read.parquet(f"{root}/records").collect()) == [0, 1, 3, 4, 5]
+    assert [r["msg_offset"] for r in spark.read.parquet(f"{root}/rejects").collect()] == [2]
