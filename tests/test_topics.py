@@ -192,3 +192,14 @@ def test_decoder_takes_a_redelivered_record_once(spark):
         decode_batch(batch, batch_id, f"{root}/records", f"{root}/rejects", f"{root}/seen", False)
     assert sorted(r["msg_offset"] for r in spark.read.parquet(f"{root}/records").collect()) == [0, 1, 3, 4, 5]
     assert [r["msg_offset"] for r in spark.read.parquet(f"{root}/rejects").collect()] == [2]
+
+
+def test_parsed_topics_are_not_broadcast_by_their_estimated_size(spark, tmp_path):
+    """The estimate for parsed payloads is far too low: only measured sides are broadcast."""
+    rows = spark.range(5).selectExpr(
+        "id as msg_offset", "binary(null) as msg_key", """'{"open": 1}' as msg_value""", "timestamp_seconds(id) as msg_timestamp"
+    )
+    for table in ("feature_messages", "label_messages"):
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = topics.training_serving_skew(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

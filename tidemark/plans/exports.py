@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_CHUNK, DEFAULT_DELAY_TARGET, configure_session
+from tidemark.config import DEFAULT_CHUNK, DEFAULT_DELAY_TARGET, configure_joins
 from tidemark.functions.timefmt import format_epoch_ms
 from tidemark.operators.training import fit_minibatch, replay_point_in_time
 from tidemark.sources.csv_export import Export, read_export
@@ -34,7 +34,7 @@ def replay_exports(
     those that hold true and false.  Rows count in file order.  Returns one row per
     live row: ``seq, prediction, model_version, trained_through``.
     """
-    configure_session(spark)
+    configure_joins(spark)
     history, live = read_export(spark, history_path), read_export(spark, live_path)
     for export in (history, live):
         export.require(target, "timestamp")

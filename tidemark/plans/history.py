@@ -98,7 +98,7 @@ def _bar_defects(bars: DataFrame, name: str) -> DataFrame:
         F.count(F.when(odd_id, 1)).alias("odd_product_ids"),
         F.countDistinct("product_id").alias("products"),
     )
-    return counts.crossJoin(repeated).select(
+    return counts.crossJoin(F.broadcast(repeated)).select(
         F.lit(name).alias("file"),
         "rows",
         "null_timestamp",

@@ -178,7 +178,7 @@ def errors_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     own = recs.join(models.where("product_id is not null"), "product_id")
     # Every global model scores every record: one row for each is the work itself.
-    shared = recs.drop("product_id").crossJoin(models.where("product_id is null"))
+    shared = recs.drop("product_id").crossJoin(F.broadcast(models.where("product_id is null")))
     asked = own.unionByName(shared)
     served = with_version_as_of(asked.select(*keys, "msg_timestamp").distinct(), versions, keys=keys).where("version is not null")
     model = served.alias("s").join(
