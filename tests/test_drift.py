@@ -112,3 +112,17 @@ def test_errors_by_model(spark, data_dir):
     report = scoring.error_by_served_version(spark, data_dir).collect()
     assert n == sum(r["n"] for r in report)
     assert mae == pytest.approx(sum(r["n"] * r["mae"] for r in report) / n)
+
+
+def test_samples_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def value(x):
+        computed.add(1)
+        return float(x)
+
+    values = F.udf(value, "double").asNondeterministic()
+    samples = spark.range(40).select((F.col("id") % 2).alias("g"), F.array(F.lit(0)).alias("parts"), values("id").alias("value"))
+    reference = spark.range(9).selectExpr("0 as part", "double(id) as value")
+    assert sample_distances(samples, reference, ["g"], bucket_rows=10).count() == 2
+    assert computed.value == 40

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.config import materialize
 from tidemark.operators.ordering import BUCKET_ROWS, running_totals
 from tidemark.sources.bars import finite
 
@@ -34,9 +35,11 @@ def sample_distances(
     ``groups, sample_values, reference_values, distance``, without groups that have
     no value on either side.
     """
+    # Ranking reads its rows three times: what the samples take to compute is done once.
     own = samples.where(finite("value")).groupBy(*groups, "parts", "value").agg(F.count(F.lit(1)).alias("_own"))
-    own = running_totals(own, "value", "_own", [*groups], bucket_rows)
+    own = running_totals(materialize(own, "sample-values"), "value", "_own", [*groups], bucket_rows)
     own = own.select(*groups, "parts", "value", F.col("up_to").alias("_up_to"), F.col("below").alias("_below"))
+    own = materialize(own, "sample-ranks")
     known = reference.where(finite("value")).groupBy("part", "value").agg(F.count(F.lit(1)).alias("_weight"))
 
     asked = own.select(*groups, "value", "_up_to", "_below", F.explode("parts").alias("part"), F.lit(0).cast("long").alias("_weight"))
@@ -44,7 +47,7 @@ def sample_distances(
     ranked = running_totals(both, "value", "_weight", ["part"], bucket_rows).where("_up_to is not null")
     ranks = ranked.groupBy(*groups, "value", "_up_to", "_below").agg(F.sum("up_to").alias("up_to"), F.sum("below").alias("below"))
 
-    sizes = known.groupBy("part").agg(F.sum("_weight").alias("_size"))
+    sizes = reference.where(finite("value")).groupBy("part").agg(F.count(F.lit(1)).alias("_size"))
     parts = own.select(*groups, "parts").distinct().select(*groups, F.explode("parts").alias("part"))
     totals = parts.join(sizes, "part").groupBy(*groups).agg(F.sum("_size").alias("reference_values"))
     totals = totals.alias("t").join(own.groupBy(*groups).agg(F.max("_up_to").alias("sample_values")).alias("o"), _same("t", "o", groups))

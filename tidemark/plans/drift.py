@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.config import materialize
 from tidemark.operators.distance import sample_distances, spans_before, spans_of, threshold
 from tidemark.plans import inputs
 from tidemark.plans.monitoring import DRIFT_FEATURES
@@ -48,7 +49,7 @@ def error_alerts(errors: DataFrame, groups: list[str], last_day=None) -> DataFra
     ``errors`` has ``day``, ``error`` and ``groups``.  With ``last_day`` only this day
     is judged.
     """
-    sizes = errors.select("day", *groups, F.abs("error").alias("value"))
+    sizes = materialize(errors.select("day", *groups, F.abs("error").alias("value")), "error-sizes")
     first, last = sizes.agg(F.min("day"), F.max("day")).first()
     levels = max(1, (last - first).days.bit_length()) if first else 1
     index = F.datediff("day", F.lit(first).cast("date"))
