@@ -83,3 +83,17 @@ def test_job_gives_digests_of_the_tokens(spark, documents, path, tmp_path, monke
     want = {(r["doc_id"], r["piece"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in whole.collect()}
     got = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packing.packed_sequences(spark, str(tmp_path)).collect()}
     assert got == want and len(got) == 5
+
+
+def test_all_half_empty_bins_meet(spark, path, monkeypatch):
+    """Every text is packed alone at first, so each of the many bins is nearly empty."""
+    monkeypatch.setattr(packing, "HELD_TOKENS", 1)
+    docs = spark.range(20_400, numPartitions=3).selectExpr("id as doc_id", "string(null) as text")
+    rows = packing.pack_documents(docs, tokenizer_file(path), capacity=4)
+    assert rows.count() == 20_400 and rows.select("sequence_id").distinct().count() == 5_100
+
+
+def test_small_gaps_are_filled(documents, path):
+    docs = documents([" word" * 2041, " word" * 4]).coalesce(1).repartition(2)
+    rows = packing.pack_documents(docs, tokenizer_file(path)).collect()
+    assert len(rows) == 2 and len({r["sequence_id"] for r in rows}) == 1

@@ -1,10 +1,16 @@
 """Packing of tokenized documents into fixed-length training sequences.
 
 Hierarchical residual packing.  Each task packs its own pieces best-fit
-decreasing, a bounded number of tokens at a time.  Nearly full bins are done;
-the underfull ones become items of the next round, where the bins of several
-tasks meet and are packed best-fit again, until one group is left.  Tokens are
-written once and never shuffled: the rounds see one small row per underfull bin.
+decreasing, a bounded number of tokens at a time.  Full bins are done; the others
+become items of the next round, where the bins of several tasks meet and are
+packed best-fit again, until one group is left.  Tokens are written once and never
+shuffled: the rounds see one small row per bin.
+
+Two bins join only if one of them is at most half full, and a packing leaves at
+most one such bin.  With ``k`` of them in all, at most ``k`` of the fuller bins
+take anything in, and the ``k`` emptiest of a group serve as well as any others.
+So a group needs only its ``2 k`` emptiest bins: no sequence could be saved with
+the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from __future__ import annotations
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import tokenizer_file
@@ -22,19 +28,12 @@ from tidemark.llm.common import Scratch, prepare, read_table
 CAPACITY = 2048
 # Id that ends every document.
 END_ID = 0
-# A bin with at most this share of free space is nearly full.
-SLACK = 1 / 256
 # Tokens that a task holds and packs at a time, and tokens of a batch that it
 # hands to Spark.  A longer document is held whole.
 HELD_TOKENS = 1 << 24
 BATCH_TOKENS = 1 << 20
 # Groups of bins merged into one in a round.
 FAN_IN = 8
-# Underfull bins that a group hands on, the emptiest first; the fuller ones
-# are emitted as they are.  Bounds a task's memory, whatever the input.  It
-# costs next to nothing: two bins join only if one is at most half full, a
-# packing leaves at most one such bin, and the emptiest are the ones kept.
-HANDED_ON = 20_000
 
 
 def encoder(model_json: str):
@@ -148,10 +147,9 @@ def pack_documents(
         "pieces",
     )
 
-    # Rounds over the underfull bins.  A bin is named by what it was first; the
+    # Rounds over the bins with room.  A bin is named by what it was first; the
     # moves of a round say into which bin it went, and how far from its start.
-    slack = int(capacity * SLACK)
-    bins = packed.groupBy("bin").agg(F.sum("length").alias("size")).where(F.col("size") < capacity - slack)
+    bins = packed.groupBy("bin").agg(F.sum("length").alias("size")).where(F.col("size") < capacity)
     bins = scratch.keep(bins.withColumn("grp", F.shiftright("bin", 40)), "bins-0")
     moves: list[DataFrame] = []
 
@@ -160,25 +158,27 @@ def pack_documents(
         import pandas as pd
 
         table = table.sort_values(["size", "bin"], ignore_index=True)
-        table = table.head(HANDED_ON)
         places = best_fit(table["size"].tolist(), capacity)
         place, at = np.array(places, dtype="i8").reshape(-1, 2).T
         into = pd.Series(table["bin"]).groupby(place).transform("min")
         filled = table["size"].groupby(place).transform("sum")
         return pd.DataFrame({"bin": table["bin"], "into": into, "shift": at, "filled": filled, "grp": key[0]})
 
-    groups = bins.agg(F.max("grp")).first()[0]
+    groups, half_empty = bins.agg(F.max("grp"), F.count_if(2 * F.col("size") <= capacity)).first()
     groups = 0 if groups is None else groups + 1
+    emptiest = F.row_number().over(Window.partitionBy("grp").orderBy("size", "bin"))
     while groups > 0:
         groups = -(-groups // FAN_IN) if groups > 1 else 0
         merged = (
             bins.withColumn("grp", F.expr(f"grp div {FAN_IN}"))
+            .withColumn("nth", emptiest)
+            .where(F.col("nth") <= 2 * half_empty)
             .groupBy("grp")
             .applyInPandas(merge, "bin long, into long, shift long, filled long, grp long")
         )
         merged = scratch.keep(merged, f"moves-{len(moves)}")
         moves.append(merged)
-        bins = merged.where((F.col("bin") == F.col("into")) & (F.col("filled") < capacity - slack)).select(
+        bins = merged.where((F.col("bin") == F.col("into")) & (F.col("filled") < capacity)).select(
             "bin", F.col("filled").alias("size"), "grp"
         )
 
