@@ -1,10 +1,14 @@
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.sequential_model import SequentialModel
+from tidemark.operators import fold
 from tidemark.operators.fold import LEARN, SCORE, FoldSpec, make_events, run_fold, state_from_versions
 
 
@@ -122,3 +126,15 @@ def test_random_matches_sequential(spark, chunk, block_rows, fanout, cache):
             assert st[f]["m2"] == pytest.approx(model.m2[f], rel=1e-6)
             assert st[f]["weight"] == pytest.approx(model.w[f], rel=1e-6, abs=1e-9)
         assert got[key]["version"] == len(steps)
+
+
+def test_a_full_block_takes_little_memory():
+    """Every Python worker of an executor holds a block at a time."""
+    rows, p = fold.BLOCK_ROWS, 11
+    values = {fold.xcol(i): np.arange(rows, dtype=float) for i in range(p)}
+    events = pd.DataFrame({"_step": np.arange(rows), "_kind": fold.LEARN, "_id": np.arange(rows), "_ts": 0.0, "_y": 0.0, **values})
+    tracemalloc.start()
+    fold._Block(events, p, np.zeros(p), np.zeros(p), np.zeros(p))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
