@@ -65,3 +65,12 @@ def test_unwanted_languages_go(spark):
 def test_empty_table(spark):
     if os.environ.get("TOKENIZER_DIR"):
         assert not any(stages(spark, []).values())
+
+
+def test_packing_fills_small_gaps(spark):
+    """Two tasks pack a text each, and both texts fit one sequence."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([(i, " word" * n, None, None, None) for i, n in enumerate((2041, 4))], COLUMNS)
+    got = corpus_pipeline.packed(spark, docs.coalesce(1).repartition(2), "").collect()
+    assert len(got) == 2 and len({r["sequence_id"] for r in got}) == 1
