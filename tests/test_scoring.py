@@ -44,3 +44,16 @@ def test_version_as_of_each_record_matches_a_plain_loop(spark):
     want = {k: max((v for v, c in commits if t is not None and c <= t), default=None) for k, t in records}
     assert {r["msg_offset"]: r["version"] for r in got.collect()} == want
     assert None in want.values()
+
+
+def test_predictions_build_the_map_of_values_once(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.scoring import bar_values, predict_expr
+
+    feature = "array(named_struct('feature', 'open', 'n', 4L, 'mean', 2D, 'm2', 16D, 'weight', 3D))"
+    row = spark.range(1).selectExpr("cast(6 as double) as open", f"{feature} as features", "1D as intercept")
+    scored = row.select(predict_expr(bar_values(("open",)), F.col("features"), F.col("intercept")).alias("prediction"))
+    # (6 - 2) / sqrt(16 / 4) = 2 deviations, with weight 3.
+    assert scored.first()["prediction"] == 7.0
+    assert scored._jdf.queryExecution().analyzed().expressions().toString().count("map(") == 1

@@ -49,9 +49,14 @@ def _feature_z(values: Column):
 
 def predict_expr(values: Column, features: Column, intercept: Column) -> Column:
     """``intercept + sum(weight * z)`` over the model's features."""
-    zf = _feature_z(values)
-    total = F.aggregate(features, F.lit(0.0), lambda acc, f: acc + f["weight"] * zf(f))
-    return intercept + total
+
+    def total(x: Column) -> Column:
+        zf = _feature_z(x)
+        return F.aggregate(features, F.lit(0.0), lambda acc, f: acc + f["weight"] * zf(f))
+
+    # As a lambda's argument, the map of values is built once per row.  Inside the
+    # sum it would be built again at each of its uses, several per feature.
+    return intercept + F.transform(F.array(values), total)[0]
 
 
 def standardize_expr(values: Column, features: Column, name: str) -> Column:

@@ -73,11 +73,9 @@ def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(VARIANCE_RATIO_LIMIT).alias("threshold"),
         ((ratio > F.lit(VARIANCE_RATIO_LIMIT)) | (ratio < F.lit(1.0 / VARIANCE_RATIO_LIMIT))).alias("alert"),
     )
-    baseline = (
-        score_history_with_served_model(spark, data_dir)
-        .where(F.col("error").isNotNull() & ~F.isnan("error"))
-        .agg(F.avg(F.abs("error")).alias("base_mae"))
-    )
+    # The average skips nulls.  A filter on the error would score every bar again.
+    known_error = F.nanvl("error", F.lit(None).cast("double"))
+    baseline = score_history_with_served_model(spark, data_dir).agg(F.avg(F.abs(known_error)).alias("base_mae"))
     served = _scored_records(spark, data_dir).where(F.col("model_version").isNotNull())
     errs = served.join(labelled_values(spark, data_dir), "msg_offset").select(
         F.to_date("msg_timestamp").alias("day"), F.abs(F.col("prediction") - F.col("label")).alias("abs_err")
