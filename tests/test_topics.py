@@ -203,3 +203,10 @@ def test_parsed_topics_are_not_broadcast_by_their_estimated_size(spark, tmp_path
         rows.write.parquet(f"{tmp_path}/{table}.parquet")
     plan = topics.training_serving_skew(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_payload_is_split_into_fields_once(spark):
+    """However many conditions a record has to meet, its fields are taken apart once."""
+    columns = "id as msg_offset", "string(id) as msg_value", "timestamp_seconds(id) as msg_timestamp"
+    plan = topics.label_records(spark.range(1).selectExpr(*columns))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("as map<string,variant>") == 1
