@@ -46,6 +46,24 @@ def test_version_as_of_each_record_matches_a_plain_loop(spark):
     assert None in want.values()
 
 
+def test_records_are_computed_once_to_find_their_versions(spark):
+    from tidemark.plans.scoring import with_version_as_of
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    schema = "msg_offset long, msg_timestamp timestamp"
+    records = spark.range(100).selectExpr("id as msg_offset", "timestamp_seconds(id) as msg_timestamp")
+    versions = spark.sql("select 7L as version, timestamp_seconds(50) as committed_at")
+    got = with_version_as_of(records.mapInPandas(count, schema), versions, bucket_rows=20)
+    assert got.where("version = 7").count() == 50
+    assert computed.value == 100
+
+
 def test_predictions_build_the_map_of_values_once(spark):
     from pyspark.sql import functions as F
 

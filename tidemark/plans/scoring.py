@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import GLOBAL_FAMILY, LIVE_FEATURES, TARGET
+from tidemark.config import GLOBAL_FAMILY, LIVE_FEATURES, TARGET, materialize
 from tidemark.functions.json_codec import finite_double, number_field, with_parsed
 from tidemark.functions.timefmt import parse_stamp
 from tidemark.operators.ordering import BUCKET_ROWS, prefix_max
@@ -136,11 +136,13 @@ def with_version_as_of(
 
     Commits and records form one sequence by time, commits first at equal
     times, and each record takes the running maximum of the versions before it.
-    The work grows with the number of rows, not of pairs.
+    The work grows with the number of rows, not of pairs.  The sequence is read
+    several times, so ``records`` are computed once and kept: pass only the columns
+    that are needed.
     """
     at = 2 * F.unix_micros("msg_timestamp") + 1
     commits = versions.select(*keys, (2 * F.unix_micros("committed_at")).alias("_at"), F.col("version").alias("_version"))
-    events = records.withColumn("_at", at).unionByName(commits, allowMissingColumns=True)
+    events = materialize(records.withColumn("_at", at).unionByName(commits, allowMissingColumns=True), "served-times")
     # Times of records are odd, those of commits even.
     served = prefix_max(events, "_at", "_version", "version", keys=keys, bucket_rows=bucket_rows)
     return served.where("_at is null or _at % 2 <> 0").drop("_at", "_version")
